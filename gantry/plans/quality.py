@@ -124,3 +124,58 @@ def phone_is_bad(value) -> bool:
 def closure_phone_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Phone-rule violations counted through a user-supplied Python function."""
     return count_flagged(_residents(spark, folder), "phone", phone_is_bad)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+AUDIT_BLANK_SQL = r"""
+SELECT * FROM crossing_records
+WHERE person_name IS NULL OR NOT regexp_matches(person_name, '[^\x00-\x20]')
+"""
+
+AUDIT_UNIQUE_SQL = """
+SELECT c.* FROM crossing_records c
+WHERE c.unique_ref IS NULL
+   OR c.unique_ref IN (SELECT unique_ref FROM crossing_records WHERE unique_ref IS NOT NULL
+                       GROUP BY unique_ref HAVING count(*) > 1)
+"""
+
+AUDIT_LENGTH_SQL = """
+SELECT person_id, address, CAST(length(address) AS INTEGER) AS address_length FROM residents
+WHERE address IS NULL OR NOT (length(address) >= 4 AND length(address) <= 200)
+"""
+
+AUDIT_VALUE_RANGE_SQL = """
+SELECT person_id, age FROM residents WHERE age IS NULL OR NOT (age >= 0 AND age <= 150)
+"""
+
+AUDIT_PHONE_SQL = """
+SELECT person_id, phone FROM residents
+WHERE phone IS NULL OR NOT regexp_full_match(phone, '1[34578][0-9]{5,9}')
+"""
+
+AUDIT_CODE_LOOKUP_SQL = """
+SELECT * FROM crossing_records
+WHERE country_code IS NULL
+   OR country_code NOT IN (SELECT code FROM code_table WHERE code_type = 'country')
+"""
+
+AUDIT_TIME_RANGE_SQL = """
+SELECT * FROM crossing_records
+WHERE load_time IS NULL
+   OR NOT (load_time >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND load_time < TIMESTAMPTZ '2024-06-01 00:00:00+00')
+"""
+
+AUDIT_FRESHNESS_SQL = """
+SELECT hotel_code, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE updated_at IS NULL
+             OR NOT (updated_at BETWEEN TIMESTAMPTZ '2024-05-31 00:00:00+00' AND TIMESTAMPTZ '2024-06-01 00:00:00+00'))
+            AS BIGINT) AS stale
+FROM lodging_stays GROUP BY hotel_code
+"""
+
+CLOSURE_PHONE_AUDIT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE phone IS NULL OR NOT regexp_full_match(phone, '1[34578][0-9]{5,9}')) AS BIGINT)
+         AS violations,
+       CAST(count(*) AS BIGINT) AS total_rows
+FROM residents
+"""

@@ -57,3 +57,55 @@ def mask_person_columns(spark: SparkSession, folder: str) -> DataFrame:
 def narrow_decimals(spark: SparkSession, folder: str) -> DataFrame:
     """Lodging table with integer-like decimal columns cast to int."""
     return narrow(read_table(spark, folder, LODGING_STAYS), ("decimal(38,0)", "decimal(2,0)"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+STB_USER_MERGE_SQL = """
+WITH f AS (
+  SELECT seq, string_split(regexp_replace(line, '\\r$', ''), '|') AS p FROM stb_log
+), r AS (
+  SELECT seq, p[1] AS user_id, p[2] AS area_code, p[3] AS create_date, p[4] AS stb_id,
+         p[5] AS product_code, p[6] AS user_type, p[7] AS stb_type
+  FROM f WHERE len(p) >= 7
+), m AS (
+  SELECT user_id,
+         arg_min(create_date, seq) AS create_date,
+         arg_min(area_code, seq) AS area_code,
+         arg_max(stb_id, (stb_type, -seq)) AS stb_id,
+         arg_max(stb_type, (stb_type, -seq)) AS stb_type,
+         arg_max(product_code, (user_type, -seq)) AS product_code,
+         arg_max(user_type, (user_type, -seq)) AS user_type
+  FROM r GROUP BY user_id
+)
+SELECT user_id, create_date, stb_id, area_code, product_code, user_type, stb_type,
+       user_id || ' ' || concat_ws('|', create_date, stb_id, area_code, product_code, user_type, stb_type) AS out_line
+FROM m
+"""
+
+STB_LINE_FIELDS_SQL = """
+SELECT seq, CAST(generate_subscripts(p, 1) AS INTEGER) AS field_no, unnest(p) AS field
+FROM (SELECT seq, string_split(regexp_replace(line, '\\r$', ''), '|') AS p FROM stb_log)
+"""
+
+KEY_VALUE_LINES_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN msg_key IS NOT NULL AND msg_value IS NOT NULL THEN msg_key || chr(9) || msg_value
+            ELSE coalesce(msg_key, msg_value) END AS out_line
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
+WHERE msg_key IS NOT NULL OR msg_value IS NOT NULL
+"""
+
+RESIDENT_FORMAT_ROWS_SQL = """
+SELECT person_id, 'Key: ' || CAST(person_id AS VARCHAR) || ', Value: ' || coalesce(full_name, 'null') AS shown
+FROM residents
+"""
+
+MASK_PERSON_COLUMNS_SQL = """
+SELECT person_id,
+       CASE WHEN length(id_number) <= 1 THEN id_number ELSE left(id_number, 1) || repeat('*', length(id_number) - 1) END AS id_number,
+       CASE WHEN length(full_name) <= 1 THEN full_name ELSE left(full_name, 1) || repeat('*', length(full_name) - 1) END AS full_name,
+       address, age, gender,
+       CASE WHEN length(phone) <= 1 THEN phone ELSE left(phone, 1) || repeat('*', length(phone) - 1) END AS phone,
+       birthday, province_code, city_code, plate
+FROM residents
+"""

@@ -107,3 +107,63 @@ def custom_reduce_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Largest fee per hotel through a user-supplied associative reducer."""
     stays = read_table(spark, folder, LODGING_STAYS)
     return reduce_by_key(stays, "hotel_code", "fee", larger, "decimal(10,2)", "fee_max")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+CROSSING_RESIDENT_JOIN_SQL = """
+SELECT c.*, r.person_id, r.full_name, r.phone
+FROM crossing_records c JOIN residents r ON c.doc_number = r.id_number
+"""
+
+STAYS_HOTEL_LOOKUP_SQL = """
+SELECT s.stay_id, s.hotel_code, h.label AS hotel_label
+FROM lodging_stays s
+LEFT JOIN (SELECT DISTINCT ON (code) code, label FROM code_table WHERE code_type = 'hotel') h
+  ON s.hotel_code = h.code
+"""
+
+STAYS_PER_ID_TYPE_SQL = """
+SELECT id_type, CAST(count(*) AS BIGINT) AS n,
+       'id_type:' || coalesce(CAST(id_type AS VARCHAR), 'null') || ',n:' || CAST(count(*) AS VARCHAR) AS shown
+FROM lodging_stays WHERE check_in >= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+GROUP BY id_type
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in INPUT_TABLES)
+
+NIGHTS_SHIFTED_SUM_SQL = """
+SELECT CAST(sum(nights + 1) AS DECIMAL(38,0)) AS total FROM lodging_stays WHERE nights IS NOT NULL
+"""
+
+STAYS_ORDERED_SQL = """
+SELECT stay_id, hotel_code, check_in FROM lodging_stays ORDER BY check_in, stay_id
+"""
+
+LATEST_STAYS_TOP_SQL = """
+SELECT stay_id, hotel_code, check_in FROM lodging_stays ORDER BY check_in DESC, stay_id DESC LIMIT 100
+"""
+
+CROSSING_UNION_ALL_SQL = """
+SELECT * FROM crossing_records WHERE system_id = 'CRJ01'
+UNION ALL
+SELECT * FROM crossing_records
+WHERE load_time >= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND load_time < TIMESTAMPTZ '2024-05-01 00:00:00+00'
+"""
+
+COMMENTS_FILL_NULLS_SQL = """
+SELECT owner, table_name, column_name, coalesce(comments, '') AS comments FROM column_comments
+"""
+
+RESIDENT_AGE_NEXT_YEAR_SQL = """
+SELECT person_id, full_name, age + 1 AS age_next FROM residents WHERE age > 21
+"""
+
+CROSSING_SQL_VIEW_SQL = """
+SELECT country_code, CAST(count(*) AS BIGINT) AS n FROM crossing_records
+WHERE person_category = '11' GROUP BY country_code
+"""
+
+CUSTOM_REDUCE_PER_KEY_SQL = """
+SELECT hotel_code, max(fee) AS fee_max FROM lodging_stays GROUP BY hotel_code
+"""

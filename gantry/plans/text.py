@@ -62,3 +62,66 @@ def pair_secondary_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of integer pairs from the landing pair files, both numbers descending."""
     lines = file_lines(read_table(spark, folder, LANDING_FILES), PAIRS_FOLDER)
     return ops.secondary_sort(lines)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_LINES_SQL = """
+WITH files AS (
+  SELECT path, regexp_split_to_array(body, '\\r\\n|\\r|\\n') AS parts
+  FROM landing_files
+  WHERE starts_with(path, '{prefix}') AND NOT regexp_matches(path, '/[_.][^/]*$')
+), lines AS (
+  SELECT path, unnest(list_slice(parts, 1, len(parts) - CASE WHEN parts[-1] = '' THEN 1 ELSE 0 END)) AS line
+  FROM files
+)"""
+_TOKENS_EXPR = ("CASE WHEN {v} = '' THEN [''] WHEN rtrim({v}, ' ') = '' THEN []::VARCHAR[] "
+                "ELSE string_split(rtrim({v}, ' '), ' ') END")
+
+RANKED_WORD_COUNT_SQL = _LINES_SQL.format(prefix=WORDS_FOLDER) + f"""
+SELECT word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest({_TOKENS_EXPR.format(v='line')}) AS word FROM lines)
+GROUP BY word ORDER BY n DESC, word
+"""
+
+_TEXT_MESSAGES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") "partition", "offset", msg_value
+  FROM topic_messages WHERE topic = 'wordlines' AND msg_value IS NOT NULL
+)"""
+
+WORD_COUNT_SQL = _TEXT_MESSAGES_SQL + f"""
+SELECT word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest({_TOKENS_EXPR.format(v='msg_value')}) AS word FROM msgs)
+GROUP BY word
+"""
+
+LINE_TOKENS_SQL = _TEXT_MESSAGES_SQL + f"""
+SELECT "partition", "offset", CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT "partition", "offset", {_TOKENS_EXPR.format(v='msg_value')} AS t FROM msgs)
+"""
+
+REDELIMIT_LINES_SQL = _TEXT_MESSAGES_SQL + f"""
+SELECT "partition", "offset", array_to_string({_TOKENS_EXPR.format(v='msg_value')}, ',') AS redelimited
+FROM msgs
+"""
+
+MAX_TOKENS_PER_LINE_SQL = _LINES_SQL.format(prefix=WORDS_FOLDER) + f"""
+SELECT CAST(max(len({_TOKENS_EXPR.format(v='line')})) AS INTEGER) AS max_tokens,
+       CAST(count(*) AS BIGINT) AS lines
+FROM lines
+"""
+
+LINES_CONTAINING_SQL = _LINES_SQL.format(prefix=WORDS_FOLDER) + """
+SELECT path, line FROM lines WHERE contains(line, 'hotel')
+"""
+
+PAIR_SECONDARY_SORT_SQL = _LINES_SQL.format(prefix=PAIRS_FOLDER) + """
+, fields AS (
+  SELECT line, string_split(line, ' ') AS f FROM lines
+)
+SELECT line, TRY_CAST(f[1] AS BIGINT) AS first_value, TRY_CAST(f[2] AS BIGINT) AS second_value
+FROM fields
+WHERE len(f) >= 2 AND regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_match(f[2], '-?[0-9]+')
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+ORDER BY first_value DESC, second_value DESC
+"""
