@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gantry.sources.messages import MESSAGE_ID, MESSAGE_SCHEMA, decode_broker_records
 
-DEFAULT_LATENESS = "1 day"
+DEFAULT_LATENESS: str | None = None
 
 
 def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -73,11 +73,13 @@ def folder_line_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 def distinct_messages(stream: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
     """Each (topic, partition, offset) once.
 
-    With ``lateness`` the de-duplication state is bounded by a watermark on
-    ``msg_time``: copies of a message share its time, so they are always
-    caught, and state older than the watermark is dropped.  Messages arriving
-    later than ``lateness`` behind the newest message are discarded by the
-    watermark; ``None`` keeps exact, unbounded state instead.
+    By default the state is exact: every message identity is remembered (in
+    the checkpoint's state store), so no message is ever dropped as late, even
+    when topic partitions progress unevenly.  Passing ``lateness`` (for
+    example ``"1 day"``) bounds that state with a watermark on ``msg_time``;
+    copies of a message share its time and are still caught, but messages
+    later than ``lateness`` behind the newest message across all partitions
+    are then discarded.
     """
     if lateness is None:
         return stream.dropDuplicates(MESSAGE_ID)
