@@ -34,6 +34,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gantry.functions.text import is_blank
+from gantry.functions.times import utc_literal
 
 RULE_CODES = {
     1: "blank",
@@ -233,13 +234,13 @@ def plate_violation(value: Column) -> Column:
 
 def time_range_violation(value: Column, bounds) -> Column:
     """The timestamp must satisfy every (operator, bound) pair; bounds are UTC text."""
-    pairs = [(op, F.lit(str(b)).cast("timestamp")) for op, b in parse_bounds(bounds)]
+    pairs = [(op, utc_literal(str(b))) for op, b in parse_bounds(bounds)]
     return _violation(_all_hold(value.try_cast("timestamp"), pairs))
 
 
 def freshness_violation(value: Column, as_of: str, window: str = "24 hours") -> Column:
     """Stale unless ``as_of - window <= value <= as_of``."""
-    end = F.lit(str(as_of)).cast("timestamp")
+    end = utc_literal(str(as_of))
     start = end - F.expr(f"INTERVAL {window}")
     return _violation(value.between(start, end))
 

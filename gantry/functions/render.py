@@ -7,11 +7,14 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantry.functions.times import as_utc_wall_clock
+
 
 def timestamp_text(ts: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in the session time zone, plus ``.fraction`` without
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, plus ``.fraction`` without
     trailing zeros when the fraction of a second is not zero."""
     c = F.col(ts) if isinstance(ts, str) else ts
+    c = as_utc_wall_clock(c)
     base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     frac = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
     return F.when(c.isNull(), F.lit(None)).when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac))

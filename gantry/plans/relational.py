@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gantry.functions.times import utc_literal
 from gantry.operators import relational as ops
 from gantry.operators.custom import reduce_by_key
 from gantry.operators.records import write_with_metrics
@@ -29,7 +30,7 @@ def stays_hotel_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def stays_per_id_type(spark: SparkSession, folder: str) -> DataFrame:
     """Stays from April 2024 on, counted per document type and rendered as text."""
     stays = read_table(spark, folder, LODGING_STAYS) \
-        .where(F.col("check_in") >= F.lit("2024-04-01 00:00:00").cast("timestamp"))
+        .where(F.col("check_in") >= utc_literal("2024-04-01 00:00:00"))
     return ops.group_count_rendered(stays, "id_type")
 
 
@@ -69,8 +70,8 @@ def crossing_union_all(spark: SparkSession, folder: str, table: str | None = Non
     crossings = read_table(spark, folder, CROSSING_RECORDS)
     first = crossings.where(F.col("system_id") == "CRJ01")
     april = crossings.where(
-        (F.col("load_time") >= F.lit("2024-04-01 00:00:00").cast("timestamp"))
-        & (F.col("load_time") < F.lit("2024-05-01 00:00:00").cast("timestamp")))
+        (F.col("load_time") >= utc_literal("2024-04-01 00:00:00"))
+        & (F.col("load_time") < utc_literal("2024-05-01 00:00:00")))
     result = ops.union_all(first, april)
     name = table or unique_name("crossing_union")
     result.write.mode("errorifexists").option("path", work_dir(spark, name)).saveAsTable(name)
