@@ -43,11 +43,6 @@ def line_terminators(body: Column | str) -> Column:
     return F.regexp_extract_all(_col(body), F.lit(f"({LINE_BREAK_PATTERN})"), 1)
 
 
-def strip_line_terminator(line: Column | str) -> Column:
-    """Remove one trailing CR LF, CR or LF from a line."""
-    return F.regexp_replace(_col(line), r"(\r\n|\r|\n)\z", "")
-
-
 def tokens(line: Column | str) -> Column:
     """Space tokens of a line, following Java's ``split(" ")`` (see module doc)."""
     c = _col(line)

@@ -21,8 +21,3 @@ def utc_literal(text: str) -> Column:
 def as_utc_wall_clock(ts: Column) -> Column:
     """Shift a timestamp so that formatting it in the session zone shows its UTC wall clock."""
     return F.to_utc_timestamp(ts, F.current_timezone())
-
-
-def parse_utc(text: Column, fmt: str) -> Column:
-    """Parse text in ``fmt`` as UTC wall-clock time; null when it does not parse."""
-    return F.from_utc_timestamp(F.try_to_timestamp(text, F.lit(fmt)), F.current_timezone())

@@ -72,7 +72,3 @@ def ingest_type(db_type_name: str) -> str:
     """
     name = db_type_name.strip().lower().replace(" ", "")
     return "int" if name in ("number", "number(9)") else "string"
-
-
-def simple_type_name(dtype: T.DataType) -> str:
-    return dtype.simpleString()

@@ -77,15 +77,12 @@ def reduce_by_key(df: DataFrame, key: str, value: str, reducer: Callable[[object
     return partials.groupBy(key).applyInPandas(final, schema=schema)
 
 
-def apply_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run a user function over every Arrow batch of every partition.
+def apply_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                     schema: str) -> DataFrame:
+    """Run a user function once over each partition.
 
-    ``fn`` maps a pandas DataFrame to a pandas DataFrame with ``schema``; it
-    works for batch tables and for streams alike.
+    ``fn`` gets the partition's rows as an iterator of pandas DataFrames, so it can
+    keep state from the first row to the last without holding them all, and
+    yields DataFrames with ``schema``.  It works for batch tables and for streams alike.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield fn(pdf)
-
-    return df.mapInPandas(run, schema=schema)
+    return df.mapInPandas(fn, schema=schema)

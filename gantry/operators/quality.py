@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantry.functions import quality as rules
-from gantry.operators.relational import bounded_broadcast
 
 
 def violating_rows(df: DataFrame, column: str, rule: int | str, **params) -> DataFrame:
@@ -27,8 +26,8 @@ def unique_violations(df: DataFrame, keys: list[str] | str) -> DataFrame:
     """Rows whose key is null or shared with another row (every copy is reported).
 
     Shared keys are found by a partial-then-final count per key and matched
-    back with a semi join; adaptive execution splits a very frequent key
-    across tasks on the large side.
+    back with a left join, which keeps rows with null keys; adaptive execution
+    splits a very frequent key across tasks on the large side.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -37,20 +36,17 @@ def unique_violations(df: DataFrame, keys: list[str] | str) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select(*keys)
+        .select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.lit(True).alias("_shared"))
     )
-    dup_rows = df.where(~any_null).join(shared, on=keys, how="left_semi").select(*df.columns)
-    return dup_rows.unionByName(df.where(any_null))
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)])
+    return df.join(shared, same, "left").where(any_null | F.col("_shared")).select(*df.columns)
 
 
 def code_lookup_violations(df: DataFrame, column: str, codes: DataFrame,
-                           code_col: str = "code", max_codes: int = 1_000_000) -> DataFrame:
+                           code_col: str = "code") -> DataFrame:
     """Rows whose ``column`` is null or not exactly one of the valid codes."""
     valid = codes.select(F.col(code_col).alias("_code")).where(F.col("_code").isNotNull()).distinct()
-    valid = bounded_broadcast(valid, max_codes)
-    present = df.where(F.col(column).isNotNull())
-    missing = present.join(valid, present[column] == valid["_code"], "left_anti")
-    return missing.unionByName(df.where(F.col(column).isNull()))
+    return df.join(valid, df[column] == valid["_code"], "left_anti")
 
 
 def freshness_by_group(df: DataFrame, group_col: str, ts_col: str, as_of: str,
@@ -90,8 +86,7 @@ def _table_report(table_name: str, df: DataFrame, checks: list[Check]) -> DataFr
             codes = chk.params["codes"]
             code_col = chk.params.get("code_col", "code")
             valid = codes.select(F.col(code_col).alias(f"_code{i}"), F.lit(True).alias(f"_hit{i}"))
-            valid = bounded_broadcast(valid.where(F.col(f"_code{i}").isNotNull()).distinct(),
-                                      chk.params.get("max_codes", 1_000_000))
+            valid = valid.where(F.col(f"_code{i}").isNotNull()).distinct()
             base = base.join(valid, base[chk.column] == valid[f"_code{i}"], "left")
             flags[i] = F.col(f"_hit{i}").isNull()
         elif name == "unique":

@@ -63,7 +63,7 @@ def stb_user_merge(log: DataFrame, seq_col: str = "seq", line_col: str = "line"
 def _field_splitter():
     from pyspark.sql.functions import udtf
 
-    @udtf(returnType="field_no: int, field: string")
+    @udtf(returnType="field_no: int, field: string", useArrow=True)
     class SplitFields:
         """User table function: one row per '|'-separated field of a line."""
 

@@ -1,4 +1,4 @@
-"""Relational building blocks: size-checked broadcast, joins, lookups, counts."""
+"""Relational building blocks: joins, lookups, counts."""
 
 from __future__ import annotations
 
@@ -11,17 +11,6 @@ from pyspark.sql import functions as F
 from gantry.functions.render import name_value_text
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check runs a small job that stops after ``max_rows + 1`` rows.  A
-    larger table is returned unmarked, so the join falls back to a shuffle
-    join (and adaptive execution may still broadcast it if it proves small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                right_columns: Iterable[str]) -> DataFrame:
     """Equality join keeping every left column and chosen right columns.
@@ -35,14 +24,14 @@ def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, value_col: str,
-           out_col: str, max_dim_rows: int = 1_000_000) -> DataFrame:
+           out_col: str) -> DataFrame:
     """Attach ``value_col`` of a small dimension by key; no match gives null.
 
     Every row of ``df`` is kept exactly once, so the dimension must have at
-    most one row per key (duplicates are removed first).
+    most one row per key (duplicates are removed first).  Spark broadcasts the
+    dimension if its size in bytes allows.
     """
     small = dim.select(F.col(dim_key).alias("_dk"), F.col(value_col).alias(out_col)).dropDuplicates(["_dk"])
-    small = bounded_broadcast(small, max_dim_rows)
     return df.join(small, df[key] == small["_dk"], "left").drop("_dk")
 
 
@@ -79,7 +68,3 @@ def union_all(first: DataFrame, second: DataFrame) -> DataFrame:
 def top_rows(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of a total order (plans as a top-k, not a full sort)."""
     return df.orderBy(*order).limit(k)
-
-
-def sum_of(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, cols)

@@ -93,10 +93,14 @@ def crossing_sql_view(spark: SparkSession, folder: str, database: str = "default
     """Crossing records as a view, counted per country in SQL for category '11'."""
     view = unique_name("crossing_view")
     read_table(spark, folder, CROSSING_RECORDS).createOrReplaceTempView(view)
-    spark.sql(f"USE {database}")
-    return spark.sql(
-        f"SELECT country_code, COUNT(*) AS n FROM {view} WHERE person_category = '11' GROUP BY country_code"
-    )
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(
+            f"SELECT country_code, COUNT(*) AS n FROM {view} WHERE person_category = '11' GROUP BY country_code"
+        )
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def larger(a, b):

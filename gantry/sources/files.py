@@ -104,16 +104,6 @@ def scan_lines(spark: SparkSession, paths: Iterable[str], recursive: bool = True
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
-def split_delimited(line_col: str, names: list[str], sep: str = ",") -> list:
-    """Columns for the first ``len(names)`` fields of a delimited line (quotes not special)."""
-    fields = F.split(F.col(line_col), _regex_literal(sep), -1)
-    return [F.get(fields, i).alias(n) for i, n in enumerate(names)]
-
-
-def _regex_literal(sep: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-
-
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 

@@ -82,8 +82,3 @@ def export_conformed(df: DataFrame, url: str, table: str, props: dict, create_dd
         c = F.date_trunc("second", F.col(name)) if dtype == "timestamp" else F.col(name)
         cols.append(c.alias(name.upper()))
     write_table(df.select(*cols), url, table, props, mode="append")
-
-
-def conformed_types(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """One row per column with its export type, in column order."""
-    return spark.createDataFrame(database_write_types(df.schema), "column_name string, db_type string")

@@ -49,8 +49,3 @@ def decode_broker_records(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("msg_time"),
     )
-
-
-def hour_interval(ts_col: str = "msg_time", width: str = "1 hour"):
-    """Start of the epoch-aligned, half-open interval holding the timestamp."""
-    return F.window(F.col(ts_col), width).start
