@@ -9,7 +9,7 @@ same plans run with a processing-time trigger (see :mod:`gantry.streaming.runner
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Callable
+from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from gantry.functions.decode import checkin_fields, crossing_fields
 from gantry.functions.text import tokens
 from gantry.operators.custom import apply_partitions as map_partitions
 from gantry.session import work_dir
-from gantry.sources.messages import MESSAGE_COLUMNS, MESSAGE_ID
+from gantry.sources.messages import MESSAGE_COLUMNS, MESSAGE_ID, decode_broker_records
 from gantry.streaming import aggregates as agg
 from gantry.streaming import joins
 from gantry.streaming.runner import run_available
@@ -63,9 +63,17 @@ def _append_and_read(spark: SparkSession, stream: DataFrame, name: str, root: st
 
 # --- decoding, union, enrichment, parsing ---------------------------------
 
-def message_decode_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic decoded to text messages, each delivered message once."""
-    return _append_and_read(spark, messages(spark, folder).select(*MESSAGE_COLUMNS), "message_decode")
+def message_decode_stream(spark: SparkSession, folder: str, starting_time: str | None = None) -> DataFrame:
+    """The topic's raw bytes decoded to text messages, each delivered message once.
+
+    Reading starts with the earliest message, or with those from ``starting_time`` on.
+    """
+    stored = message_file_stream(spark, topic_source_path(folder))
+    raw = stored.select("topic", "partition", "offset", F.col("msg_key").cast("binary").alias("key"),
+                        F.col("msg_value").cast("binary").alias("value"), F.col("msg_time").alias("timestamp"))
+    if starting_time is not None:
+        raw = raw.where(F.col("timestamp") >= F.lit(starting_time).cast("timestamp"))
+    return _append_and_read(spark, distinct_messages(decode_broker_records(raw)), "message_decode")
 
 
 def stream_append_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +127,11 @@ def _checkins_decoded(spark: SparkSession, folder: str) -> DataFrame:
 def stream_count_per_interval(spark: SparkSession, folder: str, source: DataFrame | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """Messages per hourly interval (0 for empty intervals) and their value characters."""
-    s = source if source is not None else messages(spark, folder)
-    counts = s.groupBy(agg.interval_start().alias("interval_start")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.length("msg_value")), F.lit(0)).cast("long").alias("value_chars"))
+    s = source if source is not None else messages(spark, folder, distinct=False)
+    # Only lengths, not texts, are shuffled to find repeated deliveries.
+    sized = s.select(*MESSAGE_ID, "msg_time", F.length("msg_value").alias("chars"))
+    counts = distinct_messages(sized).groupBy(agg.interval_start().alias("interval_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("chars"), F.lit(0)).cast("long").alias("value_chars"))
     final = agg.run_update_aggregate(spark, counts, ["interval_start"], "count_per_interval", checkpoint)
     return agg.fill_interval_gaps(final, "interval_start", "1 hour",
                                   {"n": F.lit(0).cast("long"), "value_chars": F.lit(0).cast("long")})
@@ -524,11 +533,12 @@ def stream_partition_gather(spark: SparkSession, folder: str, partitions: int =
     return res.select("batch_id", "partition_id", "rows")
 
 
-def _value_stats(pdf: pd.DataFrame) -> pd.DataFrame:
+def _value_stats(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """User function: message identity with the value's length in characters."""
-    chars = pdf["msg_value"].map(lambda v: None if v is None else len(v))
-    return pd.DataFrame({"topic": pdf["topic"], "partition": pdf["partition"], "offset": pdf["offset"],
-                         "value_chars": chars.astype("Int64")})
+    for pdf in rows:
+        chars = pdf["msg_value"].map(lambda v: None if v is None else len(v))
+        yield pd.DataFrame({"topic": pdf["topic"], "partition": pdf["partition"], "offset": pdf["offset"],
+                            "value_chars": chars.astype("Int64")})
 
 
 def apply_partitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,14 +15,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
@@ -45,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="gantry-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
@@ -61,9 +52,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table or view name."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the settings the jobs assume: UTC session time and AQE."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)

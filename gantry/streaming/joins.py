@@ -64,7 +64,7 @@ def run_interval_job(spark: SparkSession, tagged: DataFrame, compute, schema: st
     root = root or work_dir(spark, name)
     store = IntervalStore(f"{root}/store", MESSAGE_ID)
     out = f"{root}/result"
-    writer = tagged.writeStream.foreachBatch(recompute_intervals(store, out, compute))
+    writer = tagged.writeStream.foreachBatch(recompute_intervals(spark, store, out, compute))
     run_available(writer, f"{root}/checkpoint")
     result = _read_or_empty(spark, out, "parquet", None)
     if result is None:

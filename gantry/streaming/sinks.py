@@ -119,12 +119,14 @@ class IntervalStore:
         return df.drop("batch").dropDuplicates(self.id_cols)
 
 
-def recompute_intervals(store: IntervalStore, out_path: str,
+def recompute_intervals(spark: SparkSession, store: IntervalStore, out_path: str,
                         compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that lands a batch and rewrites the result of
     every day it touched, computed by ``compute`` from the whole day's rows.
 
-    ``compute`` must keep the ``day`` column, which partitions the result.
+    ``compute`` must keep the ``day`` column, which partitions the result.  It runs
+    in ``spark``, where adaptive execution can split frequent keys; the session of
+    a micro-batch has that switched off.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +137,6 @@ def recompute_intervals(store: IntervalStore, out_path: str,
             batch.unpersist()
         if not days:
             return
-        spark = batch.sparkSession
         result = compute(store.read(spark, days))
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(out_path))
