@@ -229,8 +229,9 @@ def test_lines_repeat_exactly_and_nearly(spark, nothing):
 
 
 def test_simhash_matches_a_plain_majority(spark):
-    lines = spark.createDataFrame([(k, prose(k, n)) for k, n in enumerate((1, 2, 3, 40, 500))], "hash long, line string")
-    hashes = lines.selectExpr("hash", "transform(split(line, ' '), w -> xxhash64(w)) as words").collect()
+    lines = [(k, prose(k, n).split(" ")) for k, n in enumerate((1, 2, 3, 40, 500))]
+    lines = spark.createDataFrame(lines, "hash long, words array<string>")
+    hashes = lines.selectExpr("hash", "transform(words, w -> xxhash64(w)) as words").collect()
     found = {r["hash"]: r["simhash"] for r in line_dedup._simhashes(lines).collect()}
     for row in hashes:
         votes = [sum(h >> bit & 1 for h in row["words"]) for bit in range(63)]
