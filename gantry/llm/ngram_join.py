@@ -250,7 +250,8 @@ def neighbourhood_links(docs: DataFrame, members: DataFrame, words: int, percent
             yield _batch(connect(at, sets), links_of)
 
     homes = members.groupBy("place").agg(F.collect_set(F.struct("first", "part")).alias("homes"))
-    texts = docs.select("text", place()).join(homes, "place").select("text", "homes")
+    # The homes grow with the documents, so they are never broadcast, however few there are.
+    texts = docs.select("text", place()).join(homes.hint("merge"), "place").select("text", "homes")
     sets = texts.mapInArrow(shingle, "first long, part int, key long, hashes binary")
     near = sets.repartition("first", "part").sortWithinPartitions("first", "part")
     return near.mapInArrow(join, "a long, b long, first long, part int")
