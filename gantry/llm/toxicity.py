@@ -69,6 +69,12 @@ class ToxicityModel:
         return -math.expm1(clean), spans
 
 
+def _sentences(text: str | None) -> Iterator[set[str]]:
+    """The distinct features of each sentence."""
+    for sentence in _SENTENCE.finditer((text or "").lower()):
+        yield {f for word in _WORD.findall(sentence[0]) for f in features(word)}
+
+
 def train(texts: list[str | None], labels: list[int], least: int = 3, steps: int = 300) -> ToxicityModel:
     """Fit the noisy-or of sentence probabilities to document ``labels`` by gradient descent.
 
@@ -79,17 +85,17 @@ def train(texts: list[str | None], labels: list[int], least: int = 3, steps: int
     toxic = np.array(labels, bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(-12.0, {})
-    bags = [[{f for w in _WORD.findall(s) for f in features(w)} for s in _SENTENCE.findall((t or "").lower())] for t in texts]
-    seen = {True: Counter(), False: Counter()}
-    for bag, label in zip(bags, toxic):
-        seen[bool(label)].update(set().union(*bag))
+    # Features are drawn from the texts anew in each pass; together they would take many times the texts' memory.
+    seen = Counter(f for t, label in zip(texts, toxic) if label for f in set().union(*_sentences(t)))
+    seen = {f: n for f, n in seen.items() if n >= least}
+    other = Counter(f for t, label in zip(texts, toxic) if not label for f in set().union(*_sentences(t)) if f in seen)
     ratio = toxic.sum() / (~toxic).sum()
-    telling = [f for f, n in seen[True].items() if n >= least and n >= 3 * ratio * (seen[False][f] + 1)]
+    telling = [f for f, n in seen.items() if n >= 3 * ratio * (other[f] + 1)]
     number = {f: k for k, f in enumerate(sorted(telling))}
     # One row per sentence with such features; all other sentences of a document count as one with the bias alone.
     entries, owner = [], []
-    for doc, bag in enumerate(bags):
-        for sentence in bag:
+    for doc, text in enumerate(texts):
+        for sentence in _sentences(text):
             if found := [number[f] for f in sentence if f in number]:
                 entries += [(len(owner), f) for f in found]
                 owner.append(doc)
@@ -103,7 +109,7 @@ def train(texts: list[str | None], labels: list[int], least: int = 3, steps: int
     speed, size = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         odds = values[-1] + np.bincount(row, values[column], len(owner))
-        clean = -np.bincount(owner, np.logaddexp(0, odds), len(bags)) - np.logaddexp(0, values[-1])
+        clean = -np.bincount(owner, np.logaddexp(0, odds), len(texts)) - np.logaddexp(0, values[-1])
         clean = np.minimum(clean, -1e-9)
         # How the loss changes with the log-probability that a document is clean.
         pull = balance * np.where(toxic, np.exp(clean) / -np.expm1(clean), -1.0)
