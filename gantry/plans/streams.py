@@ -33,6 +33,17 @@ CROSSINGS = "crossings"
 CHECKINS = "checkins"
 WORDLINES = "wordlines"
 
+STREAM_INTERVAL_COMPARE_SQL = """
+WITH keys AS (
+    SELECT date_trunc('hour', msg_time) AS interval_start, msg_key,
+           bool_or(topic = 'crossings') AS crossing, bool_or(topic = 'checkins') AS checkin
+    FROM topic_messages WHERE topic IN ('crossings', 'checkins') AND msg_key IS NOT NULL GROUP BY ALL
+)
+SELECT interval_start, count(*) FILTER (crossing) AS crossing_keys, count(*) FILTER (checkin) AS checkin_keys,
+       count(*) FILTER (crossing AND checkin) AS shared_keys
+FROM keys GROUP BY interval_start
+"""
+
 
 def topic_source_path(folder: str) -> str:
     """The topic's message files, as a path the file stream source accepts."""
@@ -434,6 +445,24 @@ def stream_cogroup(spark: SparkSession, folder: str) -> DataFrame:
                                 CROSSINGS, CHECKINS)
 
 
+def compare_keys(crossings: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Per interval, how many document keys each side has and how many both share."""
+    one, other = (side.where("msg_key is not null").select("interval_start", "msg_key", F.lit(name).alias("side"))
+                  for side, name in ((crossings, "crossing"), (checkins, "checkin")))
+    keys = one.union(other).groupBy("interval_start", "msg_key").agg(
+        F.bool_or(F.col("side") == "crossing").alias("crossing"), F.bool_or(F.col("side") == "checkin").alias("checkin"))
+    return keys.groupBy("interval_start").agg(
+        F.count_if("crossing").alias("crossing_keys"), F.count_if("checkin").alias("checkin_keys"),
+        F.count_if(F.col("crossing") & F.col("checkin")).alias("shared_keys"))
+
+
+def stream_interval_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Document keys of crossings and check-ins compared hour by hour."""
+    both = messages(spark, folder, [CROSSINGS, CHECKINS], skip_null_keys=True, distinct=False)
+    schema = "interval_start timestamp, crossing_keys long, checkin_keys long, shared_keys long"
+    return joins.transform_intervals(spark, both, CROSSINGS, CHECKINS, compare_keys, schema, "interval_compare")
+
+
 # --- state ---------------------------------------------------------------------
 
 def state_running_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ emits unmatched rows of the last intervals too.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,3 +85,19 @@ def stream_cogroup(spark: SparkSession, stream: DataFrame, left_topic: str, righ
                    name: str = "stream_cogroup") -> DataFrame:
     tagged = tag_sides(stream, left_topic, right_topic)
     return run_interval_job(spark, tagged, cogroup_interval_rows, COGROUP_SCHEMA, name)
+
+
+def transform_intervals(spark: SparkSession, stream: DataFrame, left_topic: str, right_topic: str,
+                        function: Callable[[DataFrame, DataFrame], DataFrame], schema: str, name: str) -> DataFrame:
+    """Apply a caller's function to the aligned intervals of two topics.
+
+    It gets the messages of both, each row with the ``interval_start`` it belongs
+    to, and returns rows of ``schema``, ``interval_start`` included.  It is called
+    with whole intervals only, and also if one topic has no messages in them.
+    """
+
+    def compute(rows: DataFrame) -> DataFrame:
+        found = function(rows.where("side = 'L'"), rows.where("side = 'R'"))
+        return found.withColumn("day", F.floor(F.unix_millis("interval_start") / DAY_MS).cast("long"))
+
+    return run_interval_job(spark, tag_sides(stream, left_topic, right_topic), compute, schema, name)
