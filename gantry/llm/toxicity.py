@@ -138,7 +138,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     for toxic, n in sizes.items():
         share = F.when(F.col("toxic") == toxic, min(1.0, sample / n)).otherwise(share)
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-    rows = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").toPandas()
+    # The drawn ids number about two samples at most, so they go to the texts, which stay where they are.
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").toPandas()
     rows = rows.sort_values(["toxic", "text"])  # rows arrive in any order
     return train(rows["text"].tolist(), rows["toxic"].tolist())
 
