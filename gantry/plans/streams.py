@@ -12,7 +12,9 @@ from datetime import datetime
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.fs as pafs
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantry.functions.decode import checkin_fields, crossing_fields
@@ -23,8 +25,7 @@ from gantry.sources.messages import MESSAGE_COLUMNS, MESSAGE_ID, decode_broker_r
 from gantry.streaming import aggregates as agg
 from gantry.streaming import joins
 from gantry.streaming.runner import run_available
-from gantry.streaming.sinks import (DAY_MS, IntervalStore, RollingTextSink, UpdateLog, _read_or_empty, preview_text,
-                                    read_text_lines)
+from gantry.streaming.sinks import IntervalStore, RollingTextSink, _read_or_empty, preview_text, read_text_lines
 from gantry.streaming.sources import distinct_messages, folder_line_stream, message_file_stream
 from gantry.streaming.state import combine_with_seed, sequence_within_key
 from gantry.tables import CROSSING_RECORDS, RESIDENTS, TOPIC_MESSAGES, read_table
@@ -52,8 +53,12 @@ def topic_source_path(folder: str) -> str:
 
 def messages(spark: SparkSession, folder: str, topic: str | list[str] | None = None,
              skip_null_values: bool = False, skip_null_keys: bool = False,
-             distinct: bool = True) -> DataFrame:
-    """The topic as a stream of distinct messages, optionally of some topics only."""
+             distinct: bool = True, keep: list[str | Column] | None = None) -> DataFrame:
+    """The topic as a stream of distinct messages, optionally of some topics only.
+
+    With ``keep``, only these columns and the message identity are shuffled to
+    find repeated deliveries.
+    """
     s = message_file_stream(spark, topic_source_path(folder))
     if topic is not None:
         s = s.where(F.col("topic").isin([topic] if isinstance(topic, str) else topic))
@@ -61,6 +66,8 @@ def messages(spark: SparkSession, folder: str, topic: str | list[str] | None = N
         s = s.where(F.col("msg_value").isNotNull())
     if skip_null_keys:
         s = s.where(F.col("msg_key").isNotNull())
+    if keep is not None:
+        s = s.select(*MESSAGE_ID, *keep)
     return distinct_messages(s) if distinct else s
 
 
@@ -121,7 +128,7 @@ def stream_parse_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every crossing message assigned to each sliding two-hour window holding it."""
-    s = messages(spark, folder, CROSSINGS)
+    s = messages(spark, folder, CROSSINGS, keep=["msg_time"])
     rows = s.select(agg.sliding_window().alias("w"), "partition", "offset").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "partition", "offset")
     return _append_and_read(spark, rows, "window_rows")
@@ -130,9 +137,9 @@ def window_rows(spark: SparkSession, folder: str) -> DataFrame:
 # --- per-interval aggregates -------------------------------------------------
 
 def _checkins_decoded(spark: SparkSession, folder: str) -> DataFrame:
-    s = messages(spark, folder, CHECKINS)
-    decoded, _rejected = checkin_fields(s, "msg_value", keep=["msg_time"])
-    return decoded
+    s = messages(spark, folder, CHECKINS, distinct=False)
+    decoded, _rejected = checkin_fields(s, "msg_value", keep=[*MESSAGE_ID, "msg_time"])
+    return distinct_messages(decoded.select(*MESSAGE_ID, "msg_time", "hotel_code", "fee"))
 
 
 def stream_count_per_interval(spark: SparkSession, folder: str, source: DataFrame | None = None,
@@ -205,7 +212,7 @@ def window_reduce(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_count(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per sliding two-hour window, 0 for empty windows."""
-    counts = messages(spark, folder).groupBy(*_window_cols()).agg(F.count(F.lit(1)).alias("n"))
+    counts = messages(spark, folder, keep=["msg_time"]).groupBy(*_window_cols()).agg(F.count(F.lit(1)).alias("n"))
     final = agg.run_update_aggregate(spark, counts, ["window_start", "window_end"], "window_count")
     return agg.fill_interval_gaps(final.drop("window_end"), "window_start", "1 hour",
                                   {"n": F.lit(0).cast("long")}, end_offset="2 hours", end_col="window_end") \
@@ -214,18 +221,17 @@ def window_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_count_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Crossing messages per country code in each sliding two-hour window."""
-    s = messages(spark, folder, CROSSINGS, skip_null_values=True)
-    fields = F.split("msg_value", ",", -1)
-    coded = s.where(F.size(fields) >= 7).withColumn("country_code", F.get(fields, 6))
-    counts = coded.groupBy(*_window_cols(), "country_code").agg(F.count(F.lit(1)).alias("n"))
+    code = F.get(F.split("msg_value", ",", -1), 6).alias("country_code")
+    s = messages(spark, folder, CROSSINGS, skip_null_values=True, keep=["msg_time", code])
+    counts = s.where("country_code is not null").groupBy(*_window_cols(), "country_code").agg(F.count(F.lit(1)).alias("n"))
     return agg.run_update_aggregate(spark, counts, ["window_start", "window_end", "country_code"],
                                     "window_count_by_value")
 
 
 def window_group_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Record identifiers of crossing messages per key in each sliding two-hour window."""
-    s = messages(spark, folder, CROSSINGS, skip_null_values=True)
-    refs = s.withColumn("unique_ref", F.get(F.split("msg_value", ",", -1), 2))
+    ref = F.get(F.split("msg_value", ",", -1), 2).alias("unique_ref")
+    refs = messages(spark, folder, CROSSINGS, skip_null_values=True, keep=["msg_key", "msg_time", ref])
     grouped = refs.groupBy(*_window_cols(), "msg_key").agg(F.sort_array(F.collect_list("unique_ref")).alias("refs"))
     return agg.run_update_aggregate(spark, grouped, ["window_start", "window_end", "msg_key"], "window_group_by_key")
 
@@ -250,27 +256,21 @@ def window_reduce_filtered(spark: SparkSession, folder: str, min_count: int = 3)
 
 # --- word counts ---------------------------------------------------------------
 
-def message_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts of text messages per two-second interval, stored as ``word:n`` lines."""
+def message_word_count_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Word counts of text messages per two-second interval, stored as ``word:n`` lines.
+
+    The lines are written when all available messages are counted, so each count
+    is stored once.  A later run that continues in ``root`` replaces them.
+    """
     s = messages(spark, folder, WORDLINES, skip_null_values=True)
     words = s.select(F.window("msg_time", "2 seconds").start.alias("interval_start"),
                      F.explode(tokens("msg_value")).alias("word"))
     counts = words.groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("stored", F.concat("word", F.lit(":"), F.col("n").cast("string")))
-    root = work_dir(spark, "message_word_count")
-    log = UpdateLog(f"{root}/updates")
-    text = RollingTextSink(f"{root}/stored", value_col="stored")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            log(batch, batch_id)
-            text(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return log.latest(spark, ["interval_start", "word"], counts.schema)
+    root = root or work_dir(spark, "message_word_count")
+    final = agg.run_update_aggregate(spark, counts, ["interval_start", "word"], "message_word_count", root)
+    RollingTextSink(f"{root}/stored", value_col="stored")(final, 0)
+    return final
 
 
 def folder_word_counts(spark: SparkSession, path: str, name: str = "folder_word_count") -> DataFrame:
@@ -327,35 +327,38 @@ def compact_archive_files(spark: SparkSession, folder: str, small_cap: int = 204
     return read_current(spark, f"{root}/files")
 
 
-def _write_interval_folders(spark: SparkSession, rows: DataFrame, ivals: list[int], root: str,
-                            prefix: str, suffix: str) -> None:
-    """Rewrite the folder of every interval in ``ivals`` in one distributed job.
+def _write_interval_folders(rows: DataFrame, root: str, prefix: str, suffix: str) -> None:
+    """Rewrite the line file of every interval in ``rows`` in one distributed job.
 
-    Rows are shuffled by interval; each task writes the complete line file of
-    its intervals (``<prefix>-<ival>.<suffix>/part-00000``), replacing any
-    earlier version, so a replayed interval is rewritten in full.
+    Lines stream into ``<prefix>-<ival>.<suffix>/part-00000`` in the order of
+    intervals.  A file gets its name only when it is complete, so a task that runs
+    twice leaves whole files.
     """
-    del ivals
-    by_interval = rows.select("ival", "msg_value").repartition("ival").sortWithinPartitions("ival")
-
-    def write(batches):
-        import pyarrow.fs as pafs
 
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
-        pending: dict[int, list[str]] = {}
+        hidden = f".part-{TaskContext.get().taskAttemptId()}"
+        at, out, done = None, None, []
+
+        def finish() -> None:
+            if out is not None:
+                out.close()
+                fs.move(f"{at}/{hidden}", f"{at}/part-00000")
+                done.append(at)
+
         for pdf in batches:
-            for ival, grp in pdf.groupby("ival", sort=False):
-                pending.setdefault(int(ival), []).extend(grp["msg_value"].tolist())
-        done = []
-        for ival, values in pending.items():
-            folder = f"{base}/{prefix}-{ival}.{suffix}"
-            fs.create_dir(folder, recursive=True)
-            with fs.open_output_stream(f"{folder}/part-00000") as out:
-                out.write(("".join(v + "\n" for v in values)).encode("utf-8"))
-            done.append((ival, len(values)))
-        yield pd.DataFrame(done, columns=["ival", "lines"])
+            for ival, group in pdf.groupby("ival"):
+                place = f"{base}/{prefix}-{ival}.{suffix}"
+                if place != at:
+                    finish()
+                    fs.create_dir(place, recursive=True)
+                    at, out = place, fs.open_output_stream(f"{place}/{hidden}")
+                out.write("".join(v + "\n" for v in group["msg_value"]).encode("utf-8"))
+        finish()
+        yield pd.DataFrame({"written": [len(done)]})
 
-    by_interval.mapInPandas(write, "ival long, lines long").collect()
+    by_interval = rows.select("ival", "msg_value").repartition("ival").sortWithinPartitions("ival")
+    by_interval.mapInPandas(write, "written long").agg(F.sum("written")).collect()
 
 
 def stream_batch_folders(spark: SparkSession, folder: str, prefix: str = "crossings",
@@ -369,13 +372,11 @@ def stream_batch_folders(spark: SparkSession, folder: str, prefix: str = "crossi
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            days = store.land(batch, batch_id)
-            ivals = [r[0] for r in batch.select("ival").distinct().collect()]
+            ivals = store.land(batch, batch_id)
         finally:
             batch.unpersist()
         if ivals:
-            rows = store.read(spark, days).where(F.col("ival").isin(ivals))
-            _write_interval_folders(spark, rows, ivals, f"{root}/out", prefix, suffix)
+            _write_interval_folders(store.read(spark, ivals), f"{root}/out", prefix, suffix)
 
     run_available(s.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     lines = _read_or_empty(spark, f"{root}/out", "text", None, lineSep="\n", recursiveFileLookup="true")
@@ -385,11 +386,20 @@ def stream_batch_folders(spark: SparkSession, folder: str, prefix: str = "crossi
 
 
 def land_by_interval(spark: SparkSession, folder: str, root: str | None = None) -> str:
-    """Store all topics per hourly interval of message time; returns the store path."""
+    """Store all topics in one folder per hourly interval of message time; returns the store path.
+
+    A batch brings at most one file per interval and million offsets, so a busy
+    hour is written by several tasks and a quiet one isn't split.
+    """
     root = root or work_dir(spark, "interval_store")
-    store = IntervalStore(f"{root}/store", MESSAGE_ID)
-    s = messages(spark, folder).withColumn("ival", F.unix_millis(agg.interval_start()))
-    run_available(s.writeStream.foreachBatch(lambda b, i: store.land(b, i)), f"{root}/checkpoint")
+    s = messages(spark, folder, distinct=False).withColumn("ival", F.unix_millis(agg.interval_start()))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch", F.lit(batch_id)).repartition("ival", F.floor(F.col("offset") / 1_000_000))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ival", "batch").parquet(f"{root}/store"))
+
+    run_available(s.writeStream.foreachBatch(land), f"{root}/checkpoint")
     return f"{root}/store"
 
 
@@ -401,8 +411,7 @@ def slice_intervals(spark: SparkSession, store_path: str, start: str, end: str,
     """
     lo = int(datetime.fromisoformat(start + "+00:00").timestamp() * 1000) // width_ms * width_ms
     hi = int(datetime.fromisoformat(end + "+00:00").timestamp() * 1000) // width_ms * width_ms
-    df = spark.read.parquet(store_path).where(F.col("day").between(lo // DAY_MS, hi // DAY_MS)) \
-        .where(F.col("ival").between(lo, hi))
+    df = spark.read.parquet(store_path).where(F.col("ival").between(lo, hi))
     return df.dropDuplicates(MESSAGE_ID).select("topic", "partition", "offset", "msg_time")
 
 
@@ -467,7 +476,7 @@ def stream_interval_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running message count and latest time per crossing key."""
-    s = messages(spark, folder, CROSSINGS, skip_null_keys=True)
+    s = messages(spark, folder, CROSSINGS, skip_null_keys=True, keep=["msg_key", "msg_time"])
     totals = s.groupBy("msg_key").agg(F.count(F.lit(1)).alias("n"), F.max("msg_time").alias("last_time"))
     return agg.run_update_aggregate(spark, totals, ["msg_key"], "running_totals")
 
@@ -476,7 +485,7 @@ def state_seeded_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-document counts continued from the crossing table, plus the crossing stream."""
     seed = read_table(spark, folder, CROSSING_RECORDS).where(F.col("doc_number").isNotNull()) \
         .groupBy(F.col("doc_number").alias("msg_key")).agg(F.count(F.lit(1)).alias("n"))
-    s = messages(spark, folder, CROSSINGS, skip_null_keys=True)
+    s = messages(spark, folder, CROSSINGS, skip_null_keys=True, keep=["msg_key"])
     streamed = agg.run_update_aggregate(
         spark, s.groupBy("msg_key").agg(F.count(F.lit(1)).alias("n")), ["msg_key"], "seeded_totals")
     return combine_with_seed(seed, streamed, "msg_key", "n")
@@ -484,8 +493,7 @@ def state_seeded_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_map_per_record(spark: SparkSession, folder: str) -> DataFrame:
     """For every crossing message, its 1-based position among its key's messages."""
-    s = messages(spark, folder, CROSSINGS, skip_null_keys=True) \
-        .select("partition", "offset", "msg_key", "msg_time")
+    s = messages(spark, folder, CROSSINGS, skip_null_keys=True, keep=["msg_key", "msg_time"]).drop("topic")
     landed = _append_and_read(spark, s, "map_per_record")
     ranked = sequence_within_key(landed, "msg_key", ["msg_time", "partition", "offset"])
     return ranked.select("partition", "offset", "msg_key", "seen")

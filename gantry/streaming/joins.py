@@ -1,8 +1,7 @@
 """Pairing two message streams per key and interval.
 
-Both sides are landed per day (see :class:`IntervalStore`) and every day
-holding an interval a micro-batch touches is recomputed as a batch join of its two
-sides.  Messages only ever match within their own interval, so this is exact
+Both sides are landed (see :class:`IntervalStore`) and every interval that a
+micro-batch touches is recomputed as a batch join of its two sides.  Messages only ever match within their own interval, so this is exact
 whatever the arrival order, handles late messages without a watermark, and
 emits unmatched rows of the last intervals too.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from gantry.session import work_dir
 from gantry.sources.messages import MESSAGE_ID
 from gantry.streaming.runner import run_available
-from gantry.streaming.sinks import DAY_MS, IntervalStore, _read_or_empty, recompute_intervals
+from gantry.streaming.sinks import IntervalStore, read_intervals, recompute_intervals
 
 JOIN_SCHEMA = ("interval_start timestamp, msg_key string, left_partition int, left_offset long, "
                "right_partition int, right_offset long")
@@ -36,7 +35,7 @@ def tag_sides(stream: DataFrame, left_topic: str, right_topic: str, width: str =
 def join_interval_rows(rows: DataFrame, how: str) -> DataFrame:
     """Join left and right messages of the same key and interval (null keys never match)."""
     left = rows.where(F.col("side") == "L").select(
-        "day", "ival", F.col("interval_start").alias("l_start"), F.col("msg_key").alias("l_key"),
+        "ival", F.col("interval_start").alias("l_start"), F.col("msg_key").alias("l_key"),
         F.col("partition").alias("left_partition"), F.col("offset").alias("left_offset"))
     right = rows.where(F.col("side") == "R").select(
         F.col("ival").alias("r_ival"), F.col("interval_start").alias("r_start"), F.col("msg_key").alias("r_key"),
@@ -44,7 +43,6 @@ def join_interval_rows(rows: DataFrame, how: str) -> DataFrame:
     cond = (left["ival"] == right["r_ival"]) & (left["l_key"] == right["r_key"])
     joined = left.join(right, cond, how)
     return joined.select(
-        F.floor(F.coalesce("ival", "r_ival") / DAY_MS).cast("long").alias("day"),
         F.coalesce("l_start", "r_start").alias("interval_start"),
         F.coalesce("l_key", "r_key").alias("msg_key"),
         "left_partition", "left_offset", "right_partition", "right_offset",
@@ -54,7 +52,7 @@ def join_interval_rows(rows: DataFrame, how: str) -> DataFrame:
 def cogroup_interval_rows(rows: DataFrame) -> DataFrame:
     """Values of both sides side by side per (interval, key), each sorted by code point."""
     keyed = rows.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
-    return keyed.groupBy("day", "interval_start", "msg_key").agg(
+    return keyed.groupBy("interval_start", "msg_key").agg(
         F.sort_array(F.collect_list(F.when(F.col("side") == "L", F.col("msg_value")))).alias("left_vals"),
         F.sort_array(F.collect_list(F.when(F.col("side") == "R", F.col("msg_value")))).alias("right_vals"),
     )
@@ -68,11 +66,7 @@ def run_interval_job(spark: SparkSession, tagged: DataFrame, compute, schema: st
     out = f"{root}/result"
     writer = tagged.writeStream.foreachBatch(recompute_intervals(spark, store, out, compute))
     run_available(writer, f"{root}/checkpoint")
-    result = _read_or_empty(spark, out, "parquet", None)
-    if result is None:
-        return spark.createDataFrame([], schema)
-    cols = [c.split(" ")[0] for c in schema.split(", ")]
-    return result.select(*cols)
+    return read_intervals(spark, out, schema)
 
 
 def stream_join(spark: SparkSession, stream: DataFrame, left_topic: str, right_topic: str,
@@ -97,7 +91,6 @@ def transform_intervals(spark: SparkSession, stream: DataFrame, left_topic: str,
     """
 
     def compute(rows: DataFrame) -> DataFrame:
-        found = function(rows.where("side = 'L'"), rows.where("side = 'R'"))
-        return found.withColumn("day", F.floor(F.unix_millis("interval_start") / DAY_MS).cast("long"))
+        return function(rows.where("side = 'L'"), rows.where("side = 'R'"))
 
     return run_interval_job(spark, tag_sides(stream, left_topic, right_topic), compute, schema, name)

@@ -97,53 +97,68 @@ class IntervalStore:
     """Messages landed per day, for jobs that recompute whole intervals.
 
     Each batch writes its rows under ``day=<epoch day>/batch=<n>`` (replays
-    overwrite the same partitions); rows keep their interval start ``ival``
-    (epoch ms).  Reading some days prunes to their folders, and copies of a
-    message delivered in different batches are removed on read.  Day folders
-    keep the file count low while a late message only reopens its own day.
+    overwrite the same partitions), ordered by their interval start ``ival``
+    (epoch ms).  Reading some intervals opens the folders of their days only and
+    skips the parts of files that hold other intervals; copies of a message
+    delivered in different batches are removed on read.
     """
 
     def __init__(self, path: str, id_cols: list[str]):
         self.path = path.rstrip("/")
         self.id_cols = id_cols
 
-    def land(self, batch: DataFrame, batch_id: int, ival_col: str = "ival") -> list[int]:
-        rows = batch.withColumn("day", F.floor(F.col(ival_col) / DAY_MS).cast("long")) \
+    def land(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Store a batch and return the intervals that it touches."""
+        rows = batch.withColumn("day", F.floor(F.col("ival") / DAY_MS).cast("long")) \
             .withColumn("batch", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.sortWithinPartitions("day", "batch", "ival").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch").parquet(self.path))
-        return [r[0] for r in rows.select("day").distinct().collect()]
+        return sorted(r[0] for r in rows.select("ival").distinct().collect())
 
-    def read(self, spark: SparkSession, days: list[int]) -> DataFrame:
-        df = spark.read.parquet(self.path).where(F.col("day").isin(days))
-        return df.drop("batch").dropDuplicates(self.id_cols)
+    def read(self, spark: SparkSession, ivals: list[int]) -> DataFrame:
+        days = sorted({ival // DAY_MS for ival in ivals})
+        df = spark.read.parquet(self.path).where(F.col("day").isin(days) & F.col("ival").isin(ivals))
+        return df.drop("day", "batch").dropDuplicates(self.id_cols)
 
 
 def recompute_intervals(spark: SparkSession, store: IntervalStore, out_path: str,
                         compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that lands a batch and rewrites the result of
-    every day it touched, computed by ``compute`` from the whole day's rows.
-
-    ``compute`` must keep the ``day`` column, which partitions the result.  It runs
-    in ``spark``, where adaptive execution can split frequent keys; the session of
-    a micro-batch has that switched off.
+    """A ``foreachBatch`` function that lands a batch and computes the result of the
+    intervals it touched anew, from all of their rows.
+
+    Results of a batch lie beside those of earlier ones, and the list of its
+    intervals, written last, makes them count; see :func:`read_intervals`.
+    ``compute`` must return an ``interval_start``.  It runs in ``spark``, where
+    adaptive execution can split frequent keys; the session of a micro-batch has
+    that switched off.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            days = store.land(batch, batch_id)
+            ivals = store.land(batch, batch_id)
         finally:
             batch.unpersist()
-        if not days:
+        if not ivals:
             return
-        result = compute(store.read(spark, days))
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(out_path))
+        compute(store.read(spark, ivals)).write.mode("overwrite").parquet(f"{out_path}/rows/batch_id={batch_id}")
+        touched = spark.createDataFrame([(ival,) for ival in ivals], "ival long").coalesce(1)
+        touched.write.mode("overwrite").parquet(f"{out_path}/intervals/batch_id={batch_id}")
 
     return run
 
 
+def read_intervals(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
+    """The newest result of every interval that :func:`recompute_intervals` wrote."""
+    touched = _read_or_empty(spark, f"{out_path}/intervals", "parquet", None)
+    if touched is None:
+        return spark.createDataFrame([], schema)
+    newest = touched.groupBy("ival").agg(F.max("batch_id").alias("newest"))
+    rows = spark.read.schema(f"{schema}, batch_id int").parquet(f"{out_path}/rows")
+    current = (F.unix_millis("interval_start") == F.col("ival")) & (F.col("batch_id") == F.col("newest"))
+    return rows.join(newest, current).drop("ival", "newest", "batch_id")
+
+
 def preview_text(batch: DataFrame, batch_id: int, num: int = 10) -> list[str]:
     """The lines a console preview prints for a batch: nothing when it is empty,
     otherwise a header, up to ``num`` rows and ``...`` when more rows exist."""
