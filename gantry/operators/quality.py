@@ -49,6 +49,25 @@ def code_lookup_violations(df: DataFrame, column: str, codes: DataFrame,
     return df.join(valid, df[column] == valid["_code"], "left_anti")
 
 
+def graded_records(df: DataFrame, row_rules: dict[str, Column], unique: str, lookup: str, codes: DataFrame) -> DataFrame:
+    """The distinct rows of ``df`` with their number of ``copies`` and the names of all rules they have ``broken``.
+
+    ``row_rules`` maps names to violations.  Besides, ``unique`` is broken by a
+    null or by a value that several different rows share, and ``code_lookup`` by a
+    value of column ``lookup`` that isn't in column ``code`` of ``codes``.
+    """
+    records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    shared = records.groupBy(F.col(unique).alias("_ref")).agg(F.count(F.lit(1)).alias("_n")).where("_ref is not null and _n > 1")
+    valid = codes.select(F.col("code").alias("_code")).distinct()
+    matched = records.join(shared, F.col(unique) == F.col("_ref"), "left").join(valid, F.col(lookup) == F.col("_code"), "left")
+    flags = row_rules | {
+        "unique": F.col(unique).isNull() | F.col("_ref").isNotNull(),
+        "code_lookup": F.col("_code").isNull(),
+    }
+    broken = F.array_compact(F.array(*(F.when(flags[name], name) for name in sorted(flags))))
+    return matched.select(*df.columns, "copies", broken.alias("broken"))
+
+
 def freshness_by_group(df: DataFrame, group_col: str, ts_col: str, as_of: str,
                        window: str = "24 hours") -> DataFrame:
     """Row count and stale count per group (e.g. per hotel)."""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gantry.functions import quality as rules
 from gantry.operators import quality as ops
 from gantry.operators.custom import count_flagged
+from gantry.session import unique_name, work_dir
+from gantry.sinks.catalog import save_table
 from gantry.tables import CODE_TABLE, CROSSING_RECORDS, LODGING_STAYS, RESIDENTS, read_table
 
 AS_OF = "2024-06-01"
@@ -113,6 +115,23 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ops.quality_audit(tables, audit_checks(spark, folder))
 
 
+def crossing_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Crossing records graded by every rule, the sound ones published and the others quarantined as tables."""
+    row_rules = {
+        "blank": rules.blank_violation(F.col("person_name")),
+        "national_id": rules.national_id_violation(F.col("doc_number"), AS_OF),
+        "time_range": rules.time_range_violation(F.col("load_time"), LOAD_TIME_RANGE),
+    }
+    records = read_table(spark, folder, CROSSING_RECORDS)
+    graded = ops.graded_records(records, row_rules, "unique_ref", "country_code", country_codes(spark, folder))
+    path = work_dir(spark, "graded-crossings")
+    graded.write.parquet(path)
+    stored = spark.read.schema(graded.schema).parquet(path)
+    save_table(stored.where("size(broken) = 0").drop("broken"), unique_name("crossings_published"))
+    save_table(stored.where("size(broken) > 0"), unique_name("crossings_quarantine"))
+    return stored
+
+
 _PHONE = re.compile(r"1[34578][0-9]{5,9}")
 
 
