@@ -228,14 +228,42 @@ def test_lines_repeat_exactly_and_nearly(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
-def test_simhash_matches_a_plain_majority(spark):
-    lines = [(k, prose(k, n).split(" ")) for k, n in enumerate((1, 2, 3, 40, 500))]
-    lines = spark.createDataFrame(lines, "hash long, words array<string>")
-    hashes = lines.selectExpr("hash", "transform(words, w -> xxhash64(w)) as words").collect()
-    found = {r["hash"]: r["simhash"] for r in line_dedup._simhashes(lines).collect()}
-    for row in hashes:
-        votes = [sum(h >> bit & 1 for h in row["words"]) for bit in range(63)]
-        assert found[row["hash"]] == sum(1 << bit for bit, n in enumerate(votes) if n > len(row["words"]) // 2)
+def test_all_similar_lines_are_found(spark):
+    pick = random.Random(3)
+    lines = [prose(k, n).split(" ") for k, n in enumerate([4, 5, 9, 10, 12, 20, 27, 57, 100] * 4)]
+    for line in list(lines):  # made-up copies with as many edits as allowed, and with one more
+        for edits in (len(line) // 5, len(line) // 5 + 1):
+            copy = list(line)
+            for k, at in enumerate(pick.sample(range(len(line)), edits)):
+                copy[at] = f"changed{len(lines)}x{k}"
+            lines.append(copy)
+        lines.append(line + [f"more{len(lines)}x{k}" for k in range(len(line) // 4)])
+    crowd = prose(99, 12).split(" ")  # unrelated lines that share a rare run of words with two similar ones
+    lines += [crowd + prose(200 + k, 30).split(" ") for k in range(40)]
+    lines += [[*line[:-1], "end"] for line in lines[-40::8]]
+
+    def distance(one, other):
+        row = list(range(len(other) + 1))
+        for i, x in enumerate(one, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(other, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    def grouped(pairs):
+        group = list(range(len(lines)))
+        for a, b in pairs:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(k for k, g in enumerate(group) if g == x) for x in group}
+
+    near = [
+        (a, b) for a in range(len(lines)) for b in range(a)
+        if 5 * abs(len(lines[a]) - len(lines[b])) <= max(len(lines[a]), len(lines[b]))
+        and 5 * distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+    ]
+    texts = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "hash long, line string")
+    found = [(r.a, r.b) for r in line_dedup.similar_lines(texts).collect()]
+    assert len(near) > 70 and grouped(found) == grouped(near)
 
 
 def test_mix_reaches_its_targets(spark, docs, rows, nothing):
