@@ -266,6 +266,12 @@ def test_all_similar_lines_are_found(spark):
     assert len(near) > 70 and grouped(found) == grouped(near)
 
 
+def test_lines_of_exactly_the_least_similarity_repeat(spark):
+    rows = [(1, "red green blue black white"), (2, "red green blue black grey"), (3, "red green blue pink grey brown"), (4, "one two three four"), (5, "one two three five")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {2}
+
+
 def test_mix_reaches_its_targets(spark, docs, rows, nothing):
     many = spark.createDataFrame([(k, prose(k, 1 + k % 9), "abcd"[min(3, k % 17)]) for k in range(3000)], "doc_id long, text string, source string")
     for frame in (many, docs):
