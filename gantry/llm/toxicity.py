@@ -56,23 +56,23 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int]]]:
         """The probability that ``text`` is toxic, and the spans of its sentences that more likely are than not."""
-        lowered = (text or "").lower()
         clean, spans = -math.log1p(math.exp(self.bias)), []
-        for sentence in _SENTENCE.finditer(lowered):
-            found = {f for word in _WORD.findall(sentence[0]) for f in self._known(word)}
+        for sentence in _SENTENCE.finditer(text or ""):
+            # Lower case can change a text's length, so spans come from the text as it is.
+            found = {f for word in _WORD.findall(sentence[0].lower()) for f in self._known(word)}
             if not found:
                 continue
             odds = self.bias + sum(self.weights[f] for f in found)
             clean -= math.log1p(math.exp(min(odds, 500.0)))
-            if odds > 0 and len(lowered) == len(text):
+            if odds > 0:
                 spans.append(sentence.span())
         return -math.expm1(clean), spans
 
 
 def _sentences(text: str | None) -> Iterator[set[str]]:
     """The distinct features of each sentence."""
-    for sentence in _SENTENCE.finditer((text or "").lower()):
-        yield {f for word in _WORD.findall(sentence[0]) for f in features(word)}
+    for sentence in _SENTENCE.finditer(text or ""):
+        yield {f for word in _WORD.findall(sentence[0].lower()) for f in features(word)}
 
 
 def train(texts: list[str | None], labels: list[int], least: int = 3, steps: int = 300) -> ToxicityModel:

@@ -203,6 +203,8 @@ def test_toxicity_is_learned_and_located(spark, nothing):
     assert all((model.score(rows[k][1])[0] >= 0.7) == (k % 5 == 0) for k in tested)
     text = "good day. you mudbrain there. good night"
     assert [text[a:b] for a, b in model.score(text)[1]] == [" you mudbrain there"]
+    text = "\u0130yi g\u00fcnler. you mudbrain there. good night"  # the first letter gets longer in lower case
+    assert [text[a:b] for a, b in model.score(text)[1]] == [" you mudbrain there"]
     kept = {r.doc_id for r in toxicity.without_toxic(docs, marks).collect()}
     assert kept == {k for k in range(600) if k % 5} | {1000, 1001, None}
     assert toxicity.without_toxic(nothing, marks).count() == 0
