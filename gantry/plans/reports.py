@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from gantry.functions.quality import blank_violation
 from gantry.sources.messages import MESSAGE_ID
-from gantry.tables import CROSSING_RECORDS, LODGING_STAYS, RESIDENTS, TOPIC_MESSAGES, read_table
+from gantry.tables import INPUT_TABLES, LODGING_STAYS, TOPIC_MESSAGES, read_table
 
 DAY_US = 86_400_000_000
 
@@ -125,6 +125,5 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
 
 
 def warehouse_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every column of the stays, crossings and residents, as needed before writing quality rules."""
-    names = (LODGING_STAYS, CROSSING_RECORDS, RESIDENTS)
-    return reduce(DataFrame.union, [column_profile(read_table(spark, folder, name), name) for name in names])
+    """Every column of all input tables, as needed before writing quality rules."""
+    return reduce(DataFrame.union, [column_profile(read_table(spark, folder, name), name) for name in INPUT_TABLES])
