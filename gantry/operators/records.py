@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gantry.sinks.quarantine import divide
 
 STB_FIELDS = ["user_id", "area_code", "create_date", "stb_id", "product_code", "user_type", "stb_type"]
 
@@ -16,8 +17,8 @@ def stb_fields(log: DataFrame, line_col: str = "line") -> DataFrame:
     return log.withColumn("_fields", F.split(line, r"\|", -1))
 
 
-def stb_user_merge(log: DataFrame, seq_col: str = "seq", line_col: str = "line"
-                   ) -> tuple[DataFrame, DataFrame]:
+def stb_user_merge(log: DataFrame, seq_col: str = "seq", line_col: str = "line",
+                   store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge subscriber lines into one record per user.
 
     * create_date and area_code come from the user's line with the smallest seq;
@@ -25,14 +26,13 @@ def stb_user_merge(log: DataFrame, seq_col: str = "seq", line_col: str = "line"
     * product_code and user_type from the line with the greatest userType.
 
     Both comparisons are on text (code point order, '' least); ties go to the
-    smaller seq.  Lines with fewer than seven fields are returned as rejects.
+    smaller seq.  Lines with fewer than seven fields are returned as rejects (see :func:`divide` for ``store``).
     The merge is one aggregation with partial aggregation before the shuffle,
     so a user with very many lines is combined on each executor first.
     """
     f = stb_fields(log, line_col)
-    ok = F.size("_fields") >= 7
-    rejected = f.where(~ok).drop("_fields")
-    rows = f.where(ok).select(
+    complete, rejected = divide(f, F.size("_fields") >= 7, [seq_col, "_fields"], log.columns, store)
+    rows = complete.select(
         F.col(seq_col).alias("seq"),
         *[F.get(F.col("_fields"), i).alias(n) for i, n in enumerate(STB_FIELDS)],
     )

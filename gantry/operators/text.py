@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantry.functions.text import token_count, tokens
+from gantry.sinks.quarantine import divide
 
 
 def explode_tokens(df: DataFrame, line_col: str = "line", keep: list[str] | None = None,
@@ -61,11 +62,12 @@ def lines_containing(lines: DataFrame, literal: str, line_col: str = "line") ->
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
-def parse_leading_pair(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_leading_pair(lines: DataFrame, line_col: str = "line", store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split lines into those starting with two space-separated 64-bit integers and the rest.
 
     Returns ``(parsed, rejected)``; parsed rows carry ``first_value`` and
     ``second_value`` as longs, rejected rows keep the original columns.
+    See :func:`divide` for ``store``.
     """
     fields = F.split(F.col(line_col), " ", -1)
     f1 = F.get(fields, 0)
@@ -74,19 +76,17 @@ def parse_leading_pair(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
     v2 = F.when(f2.rlike(INTEGER_PATTERN), f2.try_cast("bigint"))
     tagged = lines.withColumns({"first_value": v1, "second_value": v2})
     ok = F.col("first_value").isNotNull() & F.col("second_value").isNotNull()
-    parsed = tagged.where(ok)
-    rejected = tagged.where(~ok).drop("first_value", "second_value")
-    return parsed, rejected
+    return divide(tagged, ok, tagged.columns, lines.columns, store)
 
 
-def secondary_sort(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def secondary_sort(lines: DataFrame, line_col: str = "line", store: str | None = None) -> DataFrame:
     """Lines ordered by their first, then second integer, both descending.
 
     Lines without two leading integers are set aside (see
     :func:`parse_leading_pair`).  The sort is a range-partitioned global sort
     on numeric columns, so values beyond 32 bits order correctly.
     """
-    parsed, _ = parse_leading_pair(lines, line_col)
+    parsed, _ = parse_leading_pair(lines, line_col, store)
     return parsed.select(F.col(line_col).alias("line"), "first_value", "second_value").orderBy(
         F.col("first_value").desc(), F.col("second_value").desc()
     )

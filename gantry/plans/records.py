@@ -14,9 +14,17 @@ from gantry.sources.messages import topic_messages
 from gantry.tables import CROSSING_RECORDS, LODGING_STAYS, RESIDENTS, STB_LOG, TOPIC_MESSAGES, read_table
 
 
-def stb_user_merge(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """One merged record per set-top-box user, also written as one text file."""
-    merged, _rejected = ops.stb_user_merge(read_table(spark, folder, STB_LOG))
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once and read back, for results that are used twice."""
+    path = work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stb_user_merge(spark: SparkSession, folder: str, out_path: str | None = None, store: str | None = None) -> DataFrame:
+    """One merged record per set-top-box user, also written as one text file; short lines stay in ``store``."""
+    log = read_table(spark, folder, STB_LOG)
+    merged = stored(ops.stb_user_merge(log, store=store or work_dir(spark, "stb_lines"))[0], "stb_users")
     target = out_path or work_dir(spark, "stb_user_merge")
     write_text(merged.select("out_line"), target, single_file=True)
     return merged
@@ -33,6 +41,7 @@ def key_value_lines(spark: SparkSession, folder: str, out_path: str | None = Non
     rendered = msgs.select("topic", "partition", "offset",
                            key_value_line("msg_key", "msg_value").alias("out_line")) \
         .where(F.col("out_line").isNotNull())
+    rendered = stored(rendered, "rendered_messages")
     write_text(rendered.select("out_line"), out_path or work_dir(spark, "key_value_lines"))
     return rendered
 

@@ -11,7 +11,10 @@ from pyspark.sql import types as T
 
 from gantry.functions.quality import blank_violation
 from gantry.sources.messages import MESSAGE_ID
-from gantry.tables import INPUT_TABLES, LODGING_STAYS, TOPIC_MESSAGES, read_table
+from gantry.tables import CROSSING_RECORDS, LODGING_STAYS, RESIDENTS, TOPIC_MESSAGES, read_table
+
+#: The tables that get a column profile.
+PROFILED = [LODGING_STAYS, CROSSING_RECORDS, RESIDENTS]
 
 DAY_US = 86_400_000_000
 
@@ -125,5 +128,5 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
 
 
 def warehouse_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every column of all input tables, as needed before writing quality rules."""
-    return reduce(DataFrame.union, [column_profile(read_table(spark, folder, name), name) for name in INPUT_TABLES])
+    """Every column of the tables that quality rules are written for."""
+    return reduce(DataFrame.union, [column_profile(read_table(spark, folder, name), name) for name in PROFILED])

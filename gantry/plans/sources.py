@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gantry.functions.decode import checkin_fields
 from gantry.operators.records import annotate_columns as annotate
 from gantry.operators.records import conform, schema_comments
-from gantry.session import unique_name
+from gantry.session import unique_name, work_dir
 from gantry.sinks.catalog import save_table
 from gantry.sources import files
 from gantry.sources.messages import topic_messages
@@ -24,25 +24,24 @@ def teen_residents(residents: DataFrame) -> DataFrame:
     return residents.where(F.col("age").between(13, 19)).select("person_id", "full_name", "age")
 
 
-def checkin_json_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Check-in messages decoded into typed fields; invalid JSON values set aside."""
+def checkin_json_decode(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Check-in messages decoded into typed fields; invalid JSON values stay in ``store`` with partition and offset."""
     msgs = topic_messages(read_table(spark, folder, TOPIC_MESSAGES), "checkins", skip_null_values=True)
-    accepted, _rejected = checkin_fields(msgs, "msg_value", keep=["partition", "offset"])
-    return accepted
+    store = store or work_dir(spark, "checkin_values")
+    return checkin_fields(msgs, "msg_value", keep=["partition", "offset"], store=store)[0]
 
 
-def person_lines_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Person lines parsed into id, name and age; unparsable lines set aside."""
+def person_lines_typed(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Person lines parsed into id, name and age; unparsable lines stay in ``store`` with their file and number."""
     lines = files.file_lines(read_table(spark, folder, LANDING_FILES), PERSONS_FOLDER)
-    parsed, _rejected = files.person_lines_typed(lines)
-    return parsed
+    return files.person_lines_typed(lines, store=store or work_dir(spark, "person_lines"))[0]
 
 
-def person_lines_strings(spark: SparkSession, folder: str, field_list: str = "id name age") -> DataFrame:
-    """Person lines parsed into text columns named by a run-time field list."""
+def person_lines_strings(spark: SparkSession, folder: str, field_list: str = "id name age",
+                         store: str | None = None) -> DataFrame:
+    """Person lines parsed into text columns named by a run-time field list; short lines stay in ``store``."""
     lines = files.file_lines(read_table(spark, folder, LANDING_FILES), PERSONS_FOLDER)
-    parsed, _rejected = files.person_lines_strings(lines, field_list)
-    return parsed
+    return files.person_lines_strings(lines, field_list, store=store or work_dir(spark, "person_fields"))[0]
 
 
 def resident_record_conform(spark: SparkSession, folder: str) -> DataFrame:

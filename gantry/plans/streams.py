@@ -454,22 +454,17 @@ def stream_cogroup(spark: SparkSession, folder: str) -> DataFrame:
                                 CROSSINGS, CHECKINS)
 
 
-def compare_keys(crossings: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Per interval, how many document keys each side has and how many both share."""
-    one, other = (side.where("msg_key is not null").select("interval_start", "msg_key", F.lit(name).alias("side"))
-                  for side, name in ((crossings, "crossing"), (checkins, "checkin")))
-    keys = one.union(other).groupBy("interval_start", "msg_key").agg(
-        F.bool_or(F.col("side") == "crossing").alias("crossing"), F.bool_or(F.col("side") == "checkin").alias("checkin"))
-    return keys.groupBy("interval_start").agg(
-        F.count_if("crossing").alias("crossing_keys"), F.count_if("checkin").alias("checkin_keys"),
-        F.count_if(F.col("crossing") & F.col("checkin")).alias("shared_keys"))
+def compare_keys(start: pd.Timestamp, crossings: pd.DataFrame, checkins: pd.DataFrame) -> pd.DataFrame:
+    """How many document keys each side has in an interval and how many both share."""
+    one, other = set(crossings["msg_key"]), set(checkins["msg_key"])
+    return pd.DataFrame({"crossing_keys": [len(one)], "checkin_keys": [len(other)], "shared_keys": [len(one & other)]})
 
 
 def stream_interval_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Document keys of crossings and check-ins compared hour by hour."""
     both = messages(spark, folder, [CROSSINGS, CHECKINS], skip_null_keys=True, distinct=False)
-    schema = "interval_start timestamp, crossing_keys long, checkin_keys long, shared_keys long"
-    return joins.transform_intervals(spark, both, CROSSINGS, CHECKINS, compare_keys, schema, "interval_compare")
+    schema = "crossing_keys long, checkin_keys long, shared_keys long"
+    return joins.transform_intervals(spark, both, CROSSINGS, CHECKINS, compare_keys, ["msg_key"], schema, "interval_compare")
 
 
 # --- state ---------------------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gantry.functions.text import tokens
 from gantry.operators import text as ops
+from gantry.session import work_dir
 from gantry.sources.files import file_lines
 from gantry.sources.messages import topic_messages
 from gantry.tables import LANDING_FILES, TOPIC_MESSAGES, read_table
@@ -58,10 +59,10 @@ def lines_containing(spark: SparkSession, folder: str, literal: str = "hotel") -
     return ops.lines_containing(word_lines(spark, folder), literal).select("path", "line")
 
 
-def pair_secondary_sort(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of integer pairs from the landing pair files, both numbers descending."""
+def pair_secondary_sort(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Lines of integer pairs from the landing pair files, both numbers descending; other lines stay in ``store``."""
     lines = file_lines(read_table(spark, folder, LANDING_FILES), PAIRS_FOLDER)
-    return ops.secondary_sort(lines)
+    return ops.secondary_sort(lines, store=store or work_dir(spark, "pair_lines"))
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

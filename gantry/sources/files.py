@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gantry.functions.text import is_hidden_file, line_terminators, split_lines, strip_controls
+from gantry.sinks.quarantine import divide
 
 log = logging.getLogger(__name__)
 
@@ -113,12 +114,12 @@ def parse_int_text(value, trim: bool = True):
     return F.when(v.rlike(INT_TEXT), v.try_cast("int"))
 
 
-def person_lines_typed(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+def person_lines_typed(lines: DataFrame, line_col: str = "line", store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse ``id,name,age`` lines into ``id int, name string, age int``.
 
     id and age are trimmed of U+0000 to U+0020 and read as signed decimal ints;
     name is untouched.  Lines with fewer than three fields or a number that
-    does not parse are returned separately as rejects.
+    does not parse are returned separately as rejects; see :func:`divide` for ``store``.
     """
     fields = F.split(F.col(line_col), ",", -1)
     tagged = lines.select(
@@ -129,14 +130,12 @@ def person_lines_typed(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
         (F.size(fields) >= 3).alias("_enough"),
     )
     ok = F.col("_enough") & F.col("id").isNotNull() & F.col("age").isNotNull()
-    parsed = tagged.where(ok).select("id", "name", "age")
-    rejected = tagged.where(~ok).drop("id", "name", "age", "_enough")
-    return parsed, rejected
+    return divide(tagged, ok, ["id", "name", "age"], lines.columns, store)
 
 
 def person_lines_strings(lines: DataFrame, field_list: str = "id name age",
-                         line_col: str = "line", trimmed: tuple[int, ...] = (0, 2)
-                         ) -> tuple[DataFrame, DataFrame]:
+                         line_col: str = "line", trimmed: tuple[int, ...] = (0, 2),
+                         store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse comma lines into nullable text columns named by a space-separated list.
 
     Fields at positions ``trimmed`` lose leading and trailing U+0000 to U+0020.
@@ -149,6 +148,4 @@ def person_lines_strings(lines: DataFrame, field_list: str = "id name age",
         v = F.get(fields, i)
         cols.append((strip_controls(v) if i in trimmed else v).alias(n))
     tagged = lines.select("*", *cols, (F.size(fields) >= len(names)).alias("_enough"))
-    parsed = tagged.where("_enough").select(*names)
-    rejected = tagged.where(~F.col("_enough")).drop(*names, "_enough")
-    return parsed, rejected
+    return divide(tagged, F.col("_enough"), names, lines.columns, store)

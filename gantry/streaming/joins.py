@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,15 +83,25 @@ def stream_cogroup(spark: SparkSession, stream: DataFrame, left_topic: str, righ
 
 
 def transform_intervals(spark: SparkSession, stream: DataFrame, left_topic: str, right_topic: str,
-                        function: Callable[[DataFrame, DataFrame], DataFrame], schema: str, name: str) -> DataFrame:
-    """Apply a caller's function to the aligned intervals of two topics.
-
-    It gets the messages of both, each row with the ``interval_start`` it belongs
-    to, and returns rows of ``schema``, ``interval_start`` included.  It is called
-    with whole intervals only, and also if one topic has no messages in them.
+                        function: Callable[[pd.Timestamp, pd.DataFrame, pd.DataFrame], pd.DataFrame], columns: list[str],
+                        schema: str, name: str) -> DataFrame:
+    """Apply a caller's function to each interval of two topics.
+
+    It gets the interval's start and the rows of either topic, of which one may be
+    empty, and returns rows of ``schema``; ``interval_start`` is put before them.
+    Rows have the ``columns`` asked for, and those that agree in all come once, so
+    that an interval with very many messages arrives as its distinct values.
     """
+    result = f"interval_start timestamp, {schema}"
+
+    def call(interval: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = function(interval[0], left[columns], right[columns])
+        found.insert(0, "interval_start", interval[0])
+        return found
 
     def compute(rows: DataFrame) -> DataFrame:
-        return function(rows.where("side = 'L'"), rows.where("side = 'R'"))
+        rows = rows.select("interval_start", "side", *columns).distinct()
+        left, right = (rows.where(F.col("side") == side).groupBy("interval_start") for side in "LR")
+        return left.cogroup(right).applyInPandas(call, result)
 
-    return run_interval_job(spark, tag_sides(stream, left_topic, right_topic), compute, schema, name)
+    return run_interval_job(spark, tag_sides(stream, left_topic, right_topic), compute, result, name)
