@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantry.sources.messages import MESSAGE_ID, MESSAGE_SCHEMA, decode_broker_records
+from gantry.streaming.identities import first_deliveries
 
 DEFAULT_LATENESS: str | None = None
 
@@ -73,8 +74,8 @@ def folder_line_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 def distinct_messages(stream: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
     """Each (topic, partition, offset) once.
 
-    By default the state is exact: every message identity is remembered (in
-    the checkpoint's state store), so no message is ever dropped as late, even
+    By default the state is exact: a bit for every offset is kept (see
+    :func:`first_deliveries`), so no message is ever dropped as late, even
     when topic partitions progress unevenly.  Passing ``lateness`` (for
     example ``"1 day"``) bounds that state with a watermark on ``msg_time``;
     copies of a message share its time and are still caught, but messages
@@ -82,5 +83,5 @@ def distinct_messages(stream: DataFrame, lateness: str | None = DEFAULT_LATENESS
     are then discarded.
     """
     if lateness is None:
-        return stream.dropDuplicates(MESSAGE_ID)
+        return first_deliveries(stream)
     return stream.withWatermark("msg_time", lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)

@@ -20,6 +20,10 @@ PAIRS = (
     'SELECT coalesce(l.hour, r.hour), coalesce(l.msg_key, r.msg_key), l.partition, l."offset", r.partition, r."offset" '
     "FROM l {} JOIN r ON l.hour = r.hour AND l.msg_key = r.msg_key"
 )
+CHECKINS = """WITH s AS (SELECT DISTINCT partition, "offset", msg_time, CASE WHEN json_valid(msg_value) THEN CAST(msg_value AS JSON) END AS j
+    FROM topic_messages WHERE topic = 'checkins'), c AS (
+    SELECT date_trunc('hour', msg_time) AS hour, j->>'$.hotel' AS hotel, CAST(j->>'$.fee' AS DECIMAL(10,2)) AS fee FROM s WHERE json_type(j) = 'OBJECT')"""
+WINDOW = "hour - i * INTERVAL 1 HOUR, hour + (2 - i) * INTERVAL 1 HOUR"
 RESULTS = {
     streams.message_decode_stream: f"WITH {ONCE} SELECT * FROM m",
     streams.stream_append_folder: f"WITH {ONCE} SELECT * FROM m",
@@ -48,6 +52,16 @@ RESULTS = {
     streams.state_seeded_totals: f"""WITH {ONCE} SELECT k, count(*) FROM (SELECT doc_number AS k FROM crossing_records
         UNION ALL SELECT msg_key FROM m WHERE topic = 'crossings') WHERE k IS NOT NULL GROUP BY ALL""",
     lifetimes.keyed_state_lifetimes: lifetimes.KEYED_STATE_LIFETIMES_SQL,
+    streams.stream_enrich_with_table: f"""WITH {ONCE} SELECT partition, "offset", msg_key, person_id, full_name
+        FROM m JOIN residents ON msg_key = id_number WHERE topic = 'crossings'""",
+    streams.stream_parse_filter: f"""WITH {ONCE}, f AS (SELECT partition, "offset", string_split(msg_value, ',') AS f FROM m WHERE topic = 'crossings')
+        SELECT partition, "offset", f[1], f[2], f[3], f[4], f[5], f[6], f[7] FROM f WHERE f[7] <> 'CHN'""",
+    streams.stream_reduce_by_key: f"{CHECKINS} SELECT hour, hotel, sum(fee), count(*) FROM c WHERE hotel IS NOT NULL GROUP BY ALL",
+    streams.stream_combine_by_key: f"{CHECKINS} SELECT hour, hotel, count(fee), avg(CAST(fee AS DOUBLE)), max(fee) FROM c WHERE hotel IS NOT NULL AND fee IS NOT NULL GROUP BY ALL",
+    streams.stream_reduce_per_interval: f"{CHECKINS} SELECT hour, max(fee) FROM c WHERE fee IS NOT NULL GROUP BY ALL",
+    streams.window_reduce: f"{CHECKINS} SELECT {WINDOW}, sum(fee) FROM c, range(2) r(i) WHERE fee IS NOT NULL GROUP BY ALL",
+    streams.window_reduce_by_key: f"{CHECKINS} SELECT {WINDOW}, hotel, count(*) FROM c, range(2) r(i) WHERE hotel IS NOT NULL GROUP BY ALL",
+    streams.window_reduce_filtered: f"{CHECKINS} SELECT {WINDOW}, hotel, count(*) AS n FROM c, range(2) r(i) WHERE hotel IS NOT NULL GROUP BY ALL HAVING n >= 3",
 }
 
 
@@ -65,6 +79,22 @@ def test_identities_are_kept_off_the_heap(spark):
     assert any(name.startswith("rocksdb") for name in metrics)
 
 
+def test_identities_take_a_row_per_block(spark):
+    source, root = work_dir(spark, "block-source"), work_dir(spark, "block-state")
+    kinds = "topic string, partition int, offset long, n long, x double, at timestamp, flag boolean, fee decimal(10,2), raw binary"
+    # Odd values, made up for the test, must pass unchanged.
+    odd = [(2**60 + 1, float("nan"), dt.datetime(2500, 1, 1, 0, 0, 0, 1), True, None, b"\x00"), (None, None, None, None, None, None)]
+    rows = [("t", 0, k, *odd[k % 2]) for k in range(20_000)]
+    spark.createDataFrame(rows[:15_000] + rows[:10], kinds).write.parquet(f"{source}/one")
+    spark.createDataFrame(rows[5_000:] + [("t", 1, 7, *odd[0])], kinds).write.parquet(f"{source}/two")
+    stream = distinct_messages(spark.readStream.schema(kinds).option("maxFilesPerTrigger", 1).parquet(f"{source}/*"))
+    query = run_available(stream.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    found = spark.read.parquet(f"{root}/out")
+    wanted = spark.createDataFrame([*rows, ("t", 1, 7, *odd[0])], kinds)
+    assert found.count() == 20_001 and found.exceptAll(wanted).isEmpty()
+
+
 def test_decoding_can_start_later(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     start = "2024-05-01 00:00:00"
