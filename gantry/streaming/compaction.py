@@ -1,93 +1,90 @@
 """Compacting the small files of a rolling text archive.
 
-The archive holds one folder per micro-batch (``batch_id=<n>``).  Only
-batches the stream has committed (listed in its checkpoint's commit log) are
-closed and may be compacted; their lines are rewritten into a new generation
-of files near a target size.  Readers use :func:`read_current`, which reads
-the newest generation plus every batch it does not cover, so replaced files
-are no longer visible.  Nothing is deleted.
+The archive holds one folder per micro-batch (``batch_id=<n>``).  Batches that
+the stream has committed are closed.  Each run merges the small files among
+those closed since the last run, and the remainder that the last run left, into
+files of at least the target size, and lists all files that count from then on.
+Files of that size are never touched again, so a byte is rewritten a few times
+at most.  Readers use :func:`read_current`.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantry.sinks.files import NO_SUCCESS_MARKER
-from gantry.streaming.sinks import read_text_lines
 
+#: The list of live files: ``full`` ones are done; ``upto`` is the last batch that the list covers.
+LIVE = "path string, length long, full boolean, upto long"
 
-def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
-    """Batch ids with a commit entry in a stream checkpoint (file names only)."""
+
+def last_committed(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch with a commit entry in a stream's checkpoint, -1 without one."""
     try:
         files = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
     except AnalysisException:
-        return []
-    names = files.select(F.element_at(F.split("path", "/"), -1).alias("n")).where(F.col("n").rlike(r"^[0-9]+$"))
-    return sorted(int(r["n"]) for r in names.collect())
+        return -1
+    number = F.regexp_extract("path", r"/([0-9]+)$", 1).try_cast("long")
+    return files.agg(F.coalesce(F.max(number), F.lit(-1))).first()[0]
 
 
-def _generations(spark: SparkSession, archive: str) -> DataFrame | None:
+def live_files(spark: SparkSession, archive: str) -> tuple[int, int, DataFrame]:
+    """The number of the newest list of live files (0 without one), the last batch that it covers, and the list."""
     try:
-        return spark.read.parquet(f"{archive}/_generations")
+        lists = spark.read.schema(f"{LIVE}, generation long").parquet(f"{archive}/_live")
     except AnalysisException:
-        return None
+        return 0, -1, spark.createDataFrame([], LIVE)
+    generation = lists.agg(F.max("generation")).first()[0]
+    newest = lists.where(F.col("generation") == generation).drop("generation")
+    return generation, newest.agg(F.max("upto")).first()[0], newest
+
+
+def _batch_files(spark: SparkSession, archive: str, after: int) -> DataFrame:
+    """Path, length and batch of the files of all batches later than ``after``; contents are not read."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(archive).select("path", "length")
+    except AnalysisException:  # no batch had lines yet
+        return spark.createDataFrame([], "path string, length long, batch long")
+    batch = F.regexp_extract("path", r"/batch_id=([0-9]+)/", 1).try_cast("long")
+    return files.withColumn("batch", batch).where(F.col("batch") > after)
+
+
+def _lines(spark: SparkSession, files: DataFrame) -> DataFrame:
+    paths = [row.path for row in files.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], "value string")
+    return spark.read.option("lineSep", "\n").text(paths)
 
 
 def compact(spark: SparkSession, archive: str, checkpoint: str, target_bytes: int) -> int | None:
-    """Rewrite the closed batches' files into a new generation; returns its number.
+    """Merge small files of closed batches; returns the number of the new list of live files, None if no batch is new.
 
-    Only file paths and lengths (not contents) are listed on the driver.
+    Of ``total`` bytes in all, at most ``total / target_bytes + 1`` files remain.
     """
-    closed = set(committed_batches(spark, checkpoint))
-    gens = _generations(spark, archive)
-    covered: set[int] = set()
-    gen = 0
-    if gens is not None:
-        last = gens.agg(F.max("generation")).first()[0]
-        gen = (last or 0)
-        covered = {r["batch_id"] for r in gens.where(F.col("generation") == last).collect()}
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(archive)
-             .select("path", "length")
-             .withColumn("batch_id", F.regexp_extract("path", r"/batch_id=([0-9]+)/", 1)))
-    files = files.where(F.col("batch_id") != "").withColumn("batch_id", F.col("batch_id").cast("long"))
-    todo = files.where(F.col("batch_id").isin(sorted(closed)))
-    batches = sorted({r["batch_id"] for r in todo.select("batch_id").distinct().collect()} | covered)
-    if not batches or set(batches) == covered:
+    generation, upto, live = live_files(spark, archive)
+    closed = last_committed(spark, checkpoint)
+    new = _batch_files(spark, archive, upto).where(F.col("batch") <= closed)
+    if new.isEmpty():
         return None
-    paths = [r["path"] for r in todo.where(~F.col("batch_id").isin(sorted(covered))).select("path").collect()]
-    new_gen = gen + 1
-    prev = read_current_generation(spark, archive, gen) if covered else None
-    fresh = spark.read.option("lineSep", "\n").text(paths) if paths else None
-    parts = [p for p in (prev, fresh) if p is not None]
-    lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    total = lines.agg(F.sum(F.octet_length("value") + 1)).first()[0] or 0
-    n_files = max(1, math.ceil(total / target_bytes))
-    lines.repartition(n_files).write.mode("errorifexists").options(**NO_SUCCESS_MARKER) \
-        .text(f"{archive}/_compacted/generation={new_gen}")
-    spark.createDataFrame([(new_gen, b) for b in batches], "generation long, batch_id long") \
-        .write.mode("append").parquet(f"{archive}/_generations")
-    return new_gen
-
-
-def read_current_generation(spark: SparkSession, archive: str, generation: int) -> DataFrame:
-    return spark.read.option("lineSep", "\n").text(f"{archive}/_compacted/generation={generation}")
+    files = live.drop("upto").union(new.select("path", "length", F.col("length") >= target_bytes))
+    small = files.where("NOT full")
+    count, size = small.agg(F.count("*"), F.sum("length")).first()
+    if count > 1:
+        merged = f"{archive}/_compacted/{uuid.uuid4().hex}"
+        parts = max(1, size // target_bytes)
+        _lines(spark, small).repartition(parts).write.options(**NO_SUCCESS_MARKER).text(merged)
+        written = spark.read.format("binaryFile").load(merged).select("path", "length", F.lit(size >= target_bytes))
+        files = files.where("full").union(written)
+    files = files.withColumn("upto", F.lit(closed).cast("long"))
+    files.coalesce(1).write.mode("overwrite").parquet(f"{archive}/_live/generation={generation + 1}")
+    return generation + 1
 
 
 def read_current(spark: SparkSession, archive: str) -> DataFrame:
-    """Lines of the archive as readers should see them after compaction."""
-    gens = _generations(spark, archive)
-    if gens is None:
-        return read_text_lines(spark, archive)
-    last = gens.agg(F.max("generation")).first()[0]
-    covered = sorted(r["batch_id"] for r in gens.where(F.col("generation") == last).collect())
-    compacted = read_current_generation(spark, archive, last)
-    rest = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(archive) \
-        .withColumn("_p", F.col("_metadata.file_path"))
-    rest = rest.where(~F.col("_p").contains("/_compacted/")) \
-        .withColumn("_b", F.regexp_extract("_p", r"/batch_id=([0-9]+)/", 1)) \
-        .where((F.col("_b") != "") & ~F.col("_b").cast("long").isin(covered)).select("value")
-    return compacted.select("value").unionByName(rest)
+    """Lines of the archive as readers should see them: live files, and batches that no compaction has covered."""
+    _, upto, live = live_files(spark, archive)
+    return _lines(spark, live.select("path").union(_batch_files(spark, archive, upto).select("path")))

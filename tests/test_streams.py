@@ -14,7 +14,7 @@ from gantry.session import work_dir
 from gantry.sources.messages import MESSAGE_SCHEMA
 from gantry.streaming import aggregates as agg
 from gantry.streaming import joins
-from gantry.streaming.compaction import compact, read_current
+from gantry.streaming.compaction import compact, live_files, read_current
 from gantry.streaming.runner import run_available
 from gantry.streaming.sinks import RollingTextSink, read_text_lines
 from gantry.streaming.sources import distinct_messages, message_file_stream
@@ -101,3 +101,34 @@ def test_map_per_record_is_a_total_order_rank(spark, data_dir):
     assert got.count() == got.select("partition", "offset").distinct().count()
     per_key = got.groupBy("msg_key").agg(F.count(F.lit(1)).alias("c"), F.max("seen").alias("m"))
     assert per_key.where("c != m").count() == 0
+
+
+def test_compaction_leaves_full_files_alone(spark):
+    source, root = work_dir(spark, "compact-source"), work_dir(spark, "compact-archive")
+    archive, checkpoint, sent = f"{root}/files", f"{root}/checkpoint", []
+
+    def send(lines, size):
+        texts = [f"{len(sent) + k:0{size}d}" for k in range(lines)]
+        sent.extend(texts)
+        spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1).write.mode("append").text(source)
+        stream = spark.readStream.text(source)
+        run_available(stream.writeStream.foreachBatch(RollingTextSink(archive, max_bytes=2_000)), checkpoint)
+
+    def live():
+        _, _, files = live_files(spark, archive)
+        assert sorted(r.value for r in read_current(spark, archive).collect()) == sorted(sent)
+        return {row.path: row.full for row in files.collect()}
+
+    assert compact(spark, archive, checkpoint, 5_000) is None
+    send(100, 99)  # 10,000 bytes
+    assert compact(spark, archive, checkpoint, 5_000) == 1
+    first = live()
+    assert list(first.values()) == [True, True]
+    assert compact(spark, archive, checkpoint, 5_000) is None
+    for round_, lines in enumerate([10, 20, 30], start=2):  # 1,000, then 3,000, then 6,000 bytes of small files
+        send(lines, 99)
+        assert sorted(r.value for r in read_current(spark, archive).collect()) == sorted(sent)
+        assert compact(spark, archive, checkpoint, 5_000) == round_
+        now = live()
+        assert set(first) < set(now) and len(now) == 3
+    assert all(now.values())
