@@ -102,7 +102,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     limits = budget_thresholds(sized, targets).withColumnRenamed("source", "of")
     rows = docs.select(F.struct("*").alias("row"), "source", size.alias("size"), _place().alias("place"))
-    copies = F.col("copies") + (F.col("place") < F.col("below")).cast("int")
+    # In a source taken whole as often as allowed, only texts without words lie below the threshold.
+    copies = F.least(F.col("copies") + (F.col("place") < F.col("below")).cast("int"), F.lit(most))
     return rows.join(limits, F.col("source").eqNullSafe(F.col("of"))).select(
         "row", "size", "source_size", "target", copies.alias("copies")
     )

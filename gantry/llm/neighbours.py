@@ -126,13 +126,14 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` in double
     precision; equal scores rank by id.  Vectors that are null, zero, or hold null
     or non-finite components take no part, nor do those of another length than
-    most have.  Rows are dealt into blocks, each with an index of its own, and
+    most have.  Of rows with the same id, only the one with the least vector counts.  Rows are dealt into blocks, each with an index of its own, and
     the queries visit every block.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-    rows = saved(sound.select("vec_id", vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")), "vectors")
+    rows = sound.select("vec_id", vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    rows = saved(rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks")), "vectors")
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"))
     usual = sizes.orderBy(F.desc("n"), "size").first()
     size, n, asking = usual or (0, 0, 0)

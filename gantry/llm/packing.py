@@ -91,15 +91,15 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets, np.array(fills, np.int64)
 
 
-def pack(pieces: DataFrame, capacity: int = LENGTH, group_rows: int = 200_000, rounds: int = 6) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = LENGTH, group_rows: int = 200_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` so that few sequences of ``capacity`` hold them all.
 
     Pieces are dealt evenly into groups of about ``group_rows``, each packed by
-    best-fit decreasing.  A lower bound certifies a group whose bins cannot be
-    fewer; full bins are settled everywhere.  While the sum of all bins is above
-    the bound for all pieces together, the bins with gaps exchange their pieces
-    across fewer groups and are packed again; a round that saves no bin ends
-    this.  Lengths must lie between 1 and ``capacity``; other columns are kept.
+    best-fit decreasing; full bins are settled.  A lower bound for all pieces
+    together certifies that the bins cannot be fewer.  While there are more, those
+    with gaps exchange their pieces across fewer groups and are packed again, until
+    a round saves no bin.  Lengths must lie between 1 and ``capacity``; other
+    columns are kept, and repeated rows are packed each.
     """
     spark = pieces.sparkSession
     names = pieces.columns
@@ -115,7 +115,7 @@ def pack(pieces: DataFrame, capacity: int = LENGTH, group_rows: int = 200_000, r
     def dealt(frame: DataFrame, groups: int, turn: int) -> DataFrame:
         def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
             bins, offsets, fills = best_fit_decreasing(rows["need"].to_numpy(), capacity)
-            base = (turn << 56) + (int(key[0]) << 28)
+            base = (turn << 48) + (int(key[0]) << 24)
             return rows[["row", "need"]].assign(bin=base + bins, offset=offsets, fill=fills[bins])
 
         # The position in the stored files deals alike rows apart and stays the same if a task runs again.
@@ -130,10 +130,9 @@ def pack(pieces: DataFrame, capacity: int = LENGTH, group_rows: int = 200_000, r
     groups = max(1, -(-int(counts.sum()) // group_rows))
     packed = dealt(pool, groups, 0)
     settled, spare = [], packed
-    used, bound = bins_of(packed), fewest_bins(counts)
-    for turn in range(1, rounds):
-        if groups == 1 or used <= bound:
-            break
+    used, bound, turn = bins_of(packed), fewest_bins(counts), 0
+    while groups > 1 and used > bound:
+        turn += 1
         gaps = spare.where(F.col("fill") < capacity)
         waiting = counted(gaps)
         groups = max(1, min(groups - 1, -(-int(waiting.sum()) // group_rows)))

@@ -56,6 +56,7 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     rows = [(k, p.tolist()) for k, p in enumerate(points)]
     odd = [(1000, None), (1020, [0.0] * 16), (1040, [float("nan")] * 16), (1060, [None] * 16), (1080, [1.0]), (None, [1.0] * 16)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    frame = frame.union(frame.where("vec_id % 7 = 0"))  # repeated rows, queries among them
     found = neighbours.nearest(frame, F.col("vec_id") % 20 == 0, 10).toPandas()
     assert set(found["query_id"]) == set(range(0, 1000, 20))
     right = 0

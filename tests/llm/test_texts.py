@@ -289,6 +289,12 @@ def test_mix_reaches_its_targets(spark, docs, rows, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_texts_without_words_are_taken_three_times_at_most(spark):
+    rows = [(k, "", "small") for k in range(40)] + [(100, "one two", "small"), (101, "word " * 500, "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.mix(docs).selectExpr("max(copies)").first()[0] == 3
+
+
 def test_excess_is_shared_again_by_weight(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 10), ("c", 90), (None, 0)], "source string, source_size long")
     found = {r.source: round(r.target, 6) for r in mixing.source_targets(sizes).collect()}
