@@ -155,13 +155,40 @@ def schema_comments(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, comment string")
 
 
+_WHOLE = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
+#: Decimal digits that the largest number of each whole type has.
+_DIGITS = [3, 5, 10, 19]
+
+
+def widens(own: T.DataType, wanted: T.DataType) -> bool:
+    """Whether every value of one type is also one of the other, without loss."""
+    if own.simpleString() == wanted.simpleString():
+        return True
+    if type(own) in _WHOLE:
+        place = _WHOLE.index(type(own))
+        if isinstance(wanted, T.DecimalType):
+            return wanted.precision - wanted.scale >= _DIGITS[place]
+        return type(wanted) in _WHOLE[place:] or (isinstance(wanted, T.DoubleType) and place < 3)
+    if isinstance(own, T.DecimalType) and isinstance(wanted, T.DecimalType):
+        return wanted.scale >= own.scale and wanted.precision - wanted.scale >= own.precision - own.scale
+    return (type(own), type(wanted)) in {(T.FloatType, T.DoubleType), (T.DateType, T.TimestampType)}
+
+
 def conform(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Bind columns by name to a declared record type and drop the rest.
 
     Matching follows ``spark.sql.caseSensitive`` (case-insensitive by
-    default).  A missing field or a type that cannot be widened safely fails
-    during analysis, before any row is read.
+    default).  A missing field or a type that cannot be widened safely is a
+    ``ValueError``, before any row is read.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    own = {field.name if exact else field.name.lower(): field.dataType for field in df.schema}
+    for field in schema:
+        found = own.get(field.name if exact else field.name.lower())
+        if found is None:
+            raise ValueError(f"no column for the declared field {field.name}")
+        if not widens(found, field.dataType):
+            raise ValueError(f"column {field.name} is {found.simpleString()}, which does not fit {field.dataType.simpleString()}")
     return df.to(schema)
