@@ -174,6 +174,15 @@ def name_violation(value: Column, surnames: Sequence[str] | None = None) -> Colu
     return _violation(ok)
 
 
+def national_id_check(body: Column) -> Column:
+    """The check character that belongs to the 17 digits before it."""
+    weighted = None
+    for i, w in enumerate(NATIONAL_ID_WEIGHTS):
+        term = (F.ascii(F.substring(body, i + 1, 1)) - 48) * w
+        weighted = term if weighted is None else weighted + term
+    return F.substr(F.lit(NATIONAL_ID_CHECK_CHARS), (weighted % 11) + 1, F.lit(1))
+
+
 def national_id_violation(value: Column, as_of: str | dt.date = "2024-06-01") -> Column:
     """Bad resident identity number: length, digits, birth date, region, check character."""
     as_of_date = F.lit(str(as_of)).cast("date")
@@ -190,12 +199,7 @@ def national_id_violation(value: Column, as_of: str | dt.date = "2024-06-01") ->
         & ((F.year(as_of_date) - F.year(birth)) <= 150)
     )
     region_ok = F.substring(value, 1, 2).isin(NATIONAL_ID_REGIONS)
-    weighted = None
-    for i, w in enumerate(NATIONAL_ID_WEIGHTS):
-        term = (F.ascii(F.substring(body, i + 1, 1)) - 48) * w
-        weighted = term if weighted is None else weighted + term
-    expected = F.substr(F.lit(NATIONAL_ID_CHECK_CHARS), (weighted % 11) + 1, F.lit(1))
-    check_ok = (n == 15) | (F.substring(value, 18, 1) == expected)
+    check_ok = (n == 15) | (F.substring(value, 18, 1) == national_id_check(body))
     ok = n.isin(15, 18) & digits_ok & date_ok & region_ok & check_ok
     return _violation(ok)
 
