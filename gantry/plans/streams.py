@@ -91,12 +91,13 @@ def message_decode_stream(spark: SparkSession, folder: str, starting_time: str |
                         F.col("msg_value").cast("binary").alias("value"), F.col("msg_time").alias("timestamp"))
     if starting_time is not None:
         raw = raw.where(F.col("timestamp") >= F.lit(starting_time).cast("timestamp"))
-    return _append_and_read(spark, distinct_messages(decode_broker_records(raw)), "message_decode")
+    return _append_and_read(spark, distinct_messages(decode_broker_records(raw), compact=True), "message_decode")
 
 
 def stream_append_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every micro-batch of the topic appended to one Parquet folder, no success marker."""
-    return _append_and_read(spark, messages(spark, folder).select(*MESSAGE_COLUMNS), "append_folder")
+    sent = distinct_messages(messages(spark, folder, distinct=False), compact=True)
+    return _append_and_read(spark, sent.select(*MESSAGE_COLUMNS), "append_folder")
 
 
 def stream_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,17 +71,19 @@ def folder_line_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     )
 
 
-def distinct_messages(stream: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+def distinct_messages(stream: DataFrame, lateness: str | None = DEFAULT_LATENESS, compact: bool = False) -> DataFrame:
     """Each (topic, partition, offset) once.
 
-    By default the state is exact: a bit for every offset is kept (see
-    :func:`first_deliveries`), so no message is ever dropped as late, even
-    when topic partitions progress unevenly.  Passing ``lateness`` (for
+    By default the state is exact: every message identity is remembered (in
+    the checkpoint's state store), so no message is ever dropped as late, even
+    when topic partitions progress unevenly.  ``compact`` keeps a bit for every
+    offset instead (see :func:`first_deliveries`), which suits streams that run
+    for good in large batches, as each batch takes some seconds more.  Passing ``lateness`` (for
     example ``"1 day"``) bounds that state with a watermark on ``msg_time``;
     copies of a message share its time and are still caught, but messages
     later than ``lateness`` behind the newest message across all partitions
     are then discarded.
     """
     if lateness is None:
-        return first_deliveries(stream)
+        return first_deliveries(stream) if compact else stream.dropDuplicates(MESSAGE_ID)
     return stream.withWatermark("msg_time", lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)

@@ -87,7 +87,7 @@ def test_identities_take_a_row_per_block(spark):
     rows = [("t", 0, k, *odd[k % 2]) for k in range(20_000)]
     spark.createDataFrame(rows[:15_000] + rows[:10], kinds).write.parquet(f"{source}/one")
     spark.createDataFrame(rows[5_000:] + [("t", 1, 7, *odd[0])], kinds).write.parquet(f"{source}/two")
-    stream = distinct_messages(spark.readStream.schema(kinds).option("maxFilesPerTrigger", 1).parquet(f"{source}/*"))
+    stream = distinct_messages(spark.readStream.schema(kinds).option("maxFilesPerTrigger", 1).parquet(f"{source}/*"), compact=True)
     query = run_available(stream.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
     found = spark.read.parquet(f"{root}/out")
