@@ -11,16 +11,40 @@ from pyspark.sql import functions as F
 from gantry.functions.render import name_value_text
 
 
+#: Rows of one key that a single task joins with as many of the other side.
+PIECE_ROWS = 1024
+
+
 def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-               right_columns: Iterable[str]) -> DataFrame:
+               right_columns: Iterable[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Equality join keeping every left column and chosen right columns.
 
-    Null keys never match; duplicate keys on both sides multiply.
+    Null keys never match; duplicate keys on both sides multiply.  A key that is
+    frequent on both sides is cut into pieces of about ``piece_rows`` rows, and
+    any two pieces meet in a task of their own, as such a key makes more rows
+    than one task can write in time.
     """
     cols = list(right_columns)
-    r = right.select(F.col(right_key).alias("_rk"), *cols).where(F.col("_rk").isNotNull())
-    l = left.where(F.col(left_key).isNotNull())
-    return l.join(r, l[left_key] == r["_rk"], "inner").select(*[l[c] for c in left.columns], *[r[c] for c in cols])
+    l = left.select(F.col(left_key).alias("_key"), F.struct("*").alias("_left")).where("_key IS NOT NULL")
+    r = right.select(F.col(right_key).alias("_key"), F.struct(*cols).alias("_right")).where("_key IS NOT NULL")
+    found = [*[F.col("_left").getField(c).alias(c) for c in left.columns], *[F.col("_right").getField(c).alias(c) for c in cols]]
+    repeated = r.groupBy("_key").agg(F.count("*").alias("_n")).where("_n > 1")
+    of_left = l.join(repeated, "_key").groupBy("_key").agg(F.count("*").alias("_m"), F.first("_n").alias("_n"))
+    pieces = of_left.where(F.col("_m") * F.col("_n") > piece_rows**2) \
+        .select("_key", F.ceil(F.col("_m") / piece_rows).alias("_lefts"), F.ceil(F.col("_n") / piece_rows).alias("_rights"))
+    crowded = pieces.collect()  # few, as each has many rows
+    if not crowded:
+        return l.join(r, "_key").select(*found)
+    sizes = F.broadcast(left.sparkSession.createDataFrame(crowded, pieces.schema))
+    tasks = min(2000, sum(row["_lefts"] * row["_rights"] for row in crowded))
+
+    def cut(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
+        placed = rows.join(sizes, "_key").withColumn(own, F.pmod(F.xxhash64(side), F.col(own)))
+        met = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        return met.repartition(tasks, "_key", "_lefts", "_rights")
+
+    pairs = cut(l, "_left", "_lefts", "_rights").join(cut(r, "_right", "_rights", "_lefts"), ["_key", "_lefts", "_rights"])
+    return l.join(sizes, "_key", "left_anti").join(r, "_key").select(*found).union(pairs.select(*found))
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, value_col: str,

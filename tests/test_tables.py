@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gantry.operators.records import annotate_columns, conform
+from gantry.operators.relational import inner_join
 from gantry.plans import relational, sources, storage
 from gantry.sinks import catalog
 from gantry.tables import read_table
@@ -60,3 +61,13 @@ def test_records_that_do_not_fit_are_refused(spark):
         with pytest.raises(ValueError):
             conform(rows, wrong)
     assert conform(rows, "age decimal(12,2), id decimal(19,0)").first()[0] == 2
+
+
+def test_a_key_frequent_on_both_sides_is_joined_by_several_tasks(spark):
+    left = spark.range(3000).select("id", F.expr("CASE WHEN id < 2500 THEN '' WHEN id < 2990 THEN string(id) END").alias("doc"))
+    right = spark.range(2400).select(F.col("id").alias("person"), F.expr("CASE WHEN id < 2000 THEN '' WHEN id < 2390 THEN string(id + 500) END").alias("number"))
+    joined = inner_join(left, right, "doc", "number", ["person"])
+    assert joined.columns == ["id", "doc", "person"]
+    assert joined.distinct().count() == joined.count() == 2500 * 2000 + 390
+    by_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(by_task) < 0.7 * sum(by_task)
