@@ -44,20 +44,22 @@ def live_files(spark: SparkSession, archive: str) -> tuple[int, int, DataFrame]:
 
 
 def _batch_files(spark: SparkSession, archive: str, after: int) -> DataFrame:
-    """Path, length and batch of the files of all batches later than ``after``; contents are not read."""
+    """Path, length, batch and folder of the files of all batches later than ``after``; contents are not read."""
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(archive).select("path", "length")
     except AnalysisException:  # no batch had lines yet
-        return spark.createDataFrame([], "path string, length long, batch long")
+        return spark.createDataFrame([], "path string, length long, batch long, folder string")
     batch = F.regexp_extract("path", r"/batch_id=([0-9]+)/", 1).try_cast("long")
-    return files.withColumn("batch", batch).where(F.col("batch") > after)
+    folder = F.regexp_extract("path", r"^(.*/batch_id=[0-9]+)/", 1)
+    return files.withColumns({"batch": batch, "folder": folder}).where(F.col("batch") > after)
 
 
-def _lines(spark: SparkSession, files: DataFrame) -> DataFrame:
-    paths = [row.path for row in files.select("path").collect()]
+def _lines(spark: SparkSession, places: DataFrame) -> DataFrame:
+    """Lines of the files and whole folders in the one column of ``places``."""
+    paths = [place for place, in places.distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "value string")
-    return spark.read.option("lineSep", "\n").text(paths)
+    return spark.read.options(lineSep="\n", recursiveFileLookup="true").text(paths)
 
 
 def compact(spark: SparkSession, archive: str, checkpoint: str, target_bytes: int) -> int | None:
@@ -67,24 +69,32 @@ def compact(spark: SparkSession, archive: str, checkpoint: str, target_bytes: in
     """
     generation, upto, live = live_files(spark, archive)
     closed = last_committed(spark, checkpoint)
-    new = _batch_files(spark, archive, upto).where(F.col("batch") <= closed)
-    if new.isEmpty():
-        return None
-    files = live.drop("upto").union(new.select("path", "length", F.col("length") >= target_bytes))
-    small = files.where("NOT full")
-    count, size = small.agg(F.count("*"), F.sum("length")).first()
-    if count > 1:
-        merged = f"{archive}/_compacted/{uuid.uuid4().hex}"
-        parts = max(1, size // target_bytes)
-        _lines(spark, small).repartition(parts).write.options(**NO_SUCCESS_MARKER).text(merged)
-        written = spark.read.format("binaryFile").load(merged).select("path", "length", F.lit(size >= target_bytes))
-        files = files.where("full").union(written)
-    files = files.withColumn("upto", F.lit(closed).cast("long"))
-    files.coalesce(1).write.mode("overwrite").parquet(f"{archive}/_live/generation={generation + 1}")
-    return generation + 1
+    new = _batch_files(spark, archive, upto).where(F.col("batch") <= closed).withColumn("full", F.col("length") >= target_bytes).persist()
+    try:
+        if new.isEmpty():
+            return None
+        files = live.drop("upto").union(new.select("path", "length", "full"))
+        small = files.where("NOT full")
+        count, size = small.agg(F.count("*"), F.sum("length")).first()
+        if count > 1:
+            merged = f"{archive}/_compacted/{uuid.uuid4().hex}"
+            parts = max(1, size // target_bytes)
+            # Folders with small files only are read whole, as Spark takes long to look up very many single files.
+            mixed = new.where("full").select("folder").distinct()
+            whole = new.join(mixed, "folder", "left_anti").select("folder")
+            single = new.where("NOT full").join(mixed, "folder", "left_semi").select("path")
+            places = whole.union(single).union(live.where("NOT full").select("path"))
+            _lines(spark, places).repartition(parts).write.options(**NO_SUCCESS_MARKER).text(merged)
+            written = spark.read.format("binaryFile").load(merged).select("path", "length", F.lit(size >= target_bytes))
+            files = files.where("full").union(written)
+        files = files.withColumn("upto", F.lit(closed).cast("long"))
+        files.coalesce(1).write.mode("overwrite").parquet(f"{archive}/_live/generation={generation + 1}")
+        return generation + 1
+    finally:
+        new.unpersist()
 
 
 def read_current(spark: SparkSession, archive: str) -> DataFrame:
     """Lines of the archive as readers should see them: live files, and batches that no compaction has covered."""
     _, upto, live = live_files(spark, archive)
-    return _lines(spark, live.select("path").union(_batch_files(spark, archive, upto).select("path")))
+    return _lines(spark, live.select("path").union(_batch_files(spark, archive, upto).select("folder")))

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from gantry.sinks.files import NO_SUCCESS_MARKER
 
 DEFAULT_FILE_BYTES = 510 * 1024 * 1024
+#: Bytes that one task writes into small files.
+TASK_BYTES = 64 * 1024 * 1024
 
 
 def _read_or_empty(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None,
@@ -57,7 +59,9 @@ class RollingTextSink:
 
     Files end in ``.txt`` (``.txt.gz`` when compressed), no success marker is
     written, and a batch goes to ``batch_id=<n>`` so a replay replaces it.  The
-    byte cap is soft: a batch is split into ``ceil(bytes / max_bytes)`` files.
+    byte cap is soft: a batch is split into about ``bytes / max_bytes`` files of
+    equally many lines.  A task writes several files if they are small, as
+    starting one for each takes longer than writing it.
     """
 
     def __init__(self, path: str, max_bytes: int = DEFAULT_FILE_BYTES, compression: str | None = None,
@@ -75,7 +79,10 @@ class RollingTextSink:
             if not size["n"]:
                 return
             files = max(1, math.ceil((size["bytes"] or 0) / self.max_bytes))
-            writer = lines.repartition(files).write.mode("overwrite").options(**NO_SUCCESS_MARKER)
+            tasks = min(files, max(4 * batch.sparkSession.sparkContext.defaultParallelism, math.ceil((size["bytes"] or 0) / TASK_BYTES)))
+            writer = lines.repartition(tasks).write.mode("overwrite").options(**NO_SUCCESS_MARKER)
+            if files > tasks:
+                writer = writer.option("maxRecordsPerFile", math.ceil(size["n"] / files))
             if self.compression:
                 writer = writer.option("compression", self.compression)
             writer.text(f"{self.path}/batch_id={batch_id}")

@@ -132,3 +132,30 @@ def test_compaction_leaves_full_files_alone(spark):
         now = live()
         assert set(first) < set(now) and len(now) == 3
     assert all(now.values())
+
+
+def test_small_archive_files_share_tasks(spark):
+    root = work_dir(spark, "small-files")
+    lines = spark.range(5000).select(F.format_string("%09d", "id").alias("value"))
+    RollingTextSink(root, max_bytes=100)(lines, 0)
+    files = [row.path for row in spark.read.format("binaryFile").load(f"{root}/batch_id=0").select("path").collect()]
+    tasks = {path.split("/part-")[1].split("-")[0] for path in files}
+    assert 500 <= len(files) <= 500 + len(tasks) and len(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(r.value for r in read_text_lines(spark, root).collect()) == [f"{k:09d}" for k in range(5000)]
+
+
+def test_compaction_of_a_batch_with_small_and_full_files(spark):
+    source, root = work_dir(spark, "mixed-source"), work_dir(spark, "mixed-archive")
+    spark.createDataFrame([(f"{k:099d}",) for k in range(100)], "value string").coalesce(1).write.text(source)
+
+    def store(batch, batch_id):
+        for large in (True, False, False):
+            part = batch.where(F.col("value") >= f"{20:099d}") if large else batch.where(F.col("value") < f"{20:099d}")
+            part.coalesce(1).write.mode("append").text(f"{root}/files/batch_id={batch_id}")
+
+    run_available(spark.readStream.text(source).writeStream.foreachBatch(store), f"{root}/checkpoint")
+    before = sorted(r.value for r in read_text_lines(spark, f"{root}/files").collect())
+    assert compact(spark, f"{root}/files", f"{root}/checkpoint", 5_000) == 1 and len(before) == 120
+    assert sorted(r.value for r in read_current(spark, f"{root}/files").collect()) == before
+    _, _, live = live_files(spark, f"{root}/files")
+    assert sorted(row.length for row in live.collect()) == [4_000, 8_000]
