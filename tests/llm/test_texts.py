@@ -268,6 +268,12 @@ def test_all_similar_lines_are_found(spark):
     assert len(near) > 70 and grouped(found) == grouped(near)
 
 
+def test_words_of_every_line_count_as_common_or_rare(spark):
+    texts = spark.createDataFrame([(k, f"often word{k}") for k in range(1, 16)], "hash long, line string")
+    levels = line_dedup._commonness(texts)
+    assert sum(level > 0 for level in levels) == 16 and max(levels) == 16  # 15 lines have the word "often"
+
+
 def test_lines_of_exactly_the_least_similarity_repeat(spark):
     rows = [(1, "red green blue black white"), (2, "red green blue black grey"), (3, "red green blue pink grey brown"), (4, "one two three four"), (5, "one two three five")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
