@@ -2,8 +2,11 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from tokenizers import Tokenizer
 from gantry.llm import fingerprints, line_dedup, mixing, ngram_join, packing, token_files, toxicity
 from gantry.llm.graph import components
 from gantry.llm.tokens import Encoder, tokenizer_file
+from gantry.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, place int"
 WORDS = [f"{a}{b}" for a in ("an", "be", "co", "di", "el", "fo") for b in ("ra", "st", "tu", "ve", "wi", "xo", "")]
@@ -230,6 +234,25 @@ def test_lines_repeat_exactly_and_nearly(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_line_dedup_leaves_no_copies_of_texts_and_shuffles_behind(spark):
+    def shuffled() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(k).getName().startswith("shuffle_") for k in range(files.size()))
+
+    folder = Path(urlparse(checkpoint_root(spark)).path) / "gantry"
+    docs = spark.createDataFrame([(k, f"{prose(k, 20)}\n{prose(k + 1, 20)}") for k in range(20)], "doc_id long, text string")
+    tables, files = set(folder.glob("*")), shuffled()
+    similar = line_dedup.repeated_lines(docs)
+    left = [spark.read.parquet(str(path)).columns for path in set(folder.glob("*")) - tables]
+    assert left and not any("line" in columns for columns in left)
+    for _ in range(50):  # executors delete their files a moment later
+        if shuffled() <= files + 20:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= files + 20
+    assert similar.count() == 19
+
+
 def test_all_similar_lines_are_found(spark):
     pick = random.Random(3)
     lines = [prose(k, n).split(" ") for k, n in enumerate([4, 5, 9, 10, 12, 20, 27, 57, 100] * 4)]
