@@ -291,6 +291,23 @@ def test_all_similar_lines_are_found(spark):
     assert len(near) > 70 and grouped(found) == grouped(near)
 
 
+def test_lines_that_only_share_rare_words_are_not_compared(spark):
+    lines = [(k, f"{prose(k, 15)} seldom seen {prose(500 + k, 15)}") for k in range(60)]
+    texts = spark.createDataFrame(lines, "hash long, line string")
+    assert line_dedup.meetings(line_dedup.line_keys(texts)).count() < 60
+
+
+def test_many_near_copies_of_a_line_take_few_comparisons(spark):
+    words = prose(1, 40).split(" ")  # made-up copies with one word changed
+    lines = [(k, " ".join([*words[: k % 40], f"changed{k}", *words[k % 40 + 1 :]])) for k in range(1100)]
+    found = line_dedup.similar_lines(spark.createDataFrame(lines, "hash long, line string")).collect()
+    group = list(range(1100))
+    for a, b in found:
+        if group[a] != group[b]:
+            group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group)) == 1 and len(found) < 40 * 1100
+
+
 def test_words_of_every_line_count_as_common_or_rare(spark):
     texts = spark.createDataFrame([(k, f"often word{k}") for k in range(1, 16)], "hash long, line string")
     levels = line_dedup._commonness(texts)
